@@ -71,7 +71,7 @@ def label_or_unknown(c: Column | str) -> Column:
 def died(outcome: Column | str = "outcome") -> Column:
     """True when the outcome, trimmed and ignoring case, is 'died'; null when no outcome."""
     o = _col(outcome)
-    return F.when(o.isNotNull(), F.lower(trim_blank(o)) == "died")
+    return F.when(o.isNotNull(), F.coalesce(F.lower(trim_blank(o)) == "died", F.lit(False)))
 
 
 def period(year: Column | str = "year", month: Column | str = "month", base_year: int = params.BASE_YEAR) -> Column:

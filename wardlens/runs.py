@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import finance
+from wardlens.plans import clinical, cohorts, dimensions, finance, flow, network, quality
 from wardlens.plans import forecast as fc
 from wardlens.session import use_utc
 from wardlens.sources import Tables
@@ -115,3 +115,179 @@ def forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def trend_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return fc.trend_ranking(t.financials, t.hospital)
+
+
+# Visit log: cleansing and validation ---------------------------------------
+
+
+def clean_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.clean_visits(_tables(spark, base_dir).visits)
+
+
+def visit_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.visit_quarantine(t.visits, t.patients, t.hospital)
+
+
+# Clinical ------------------------------------------------------------------
+
+
+def clinical_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clinical.clinical_flags(_tables(spark, base_dir).visits)
+
+
+def triage_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clinical.triage_alignment(_tables(spark, base_dir).visits)
+
+
+def mortality_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clinical.mortality_score(_tables(spark, base_dir).visits)
+
+
+def high_risk_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clinical.high_risk_audit(_tables(spark, base_dir).visits)
+
+
+def delay_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clinical.delay_effect(_tables(spark, base_dir).visits)
+
+
+def satisfaction_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clinical.satisfaction_classifier(_tables(spark, base_dir).visits)
+
+
+# Patient journeys ----------------------------------------------------------
+
+
+def readmission_30d(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.readmission_30d(_tables(spark, base_dir).visits)
+
+
+def frequent_attenders(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return cohorts.frequent_attenders(t.visits, t.patients)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(_tables(spark, base_dir).visits)
+
+
+def retention_by_facility(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.retention_by_facility(_tables(spark, base_dir).visits)
+
+
+# Patient flow --------------------------------------------------------------
+
+
+def flow_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.flow_percentiles(_tables(spark, base_dir).visits)
+
+
+def network_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.network_tiers(_tables(spark, base_dir).visits)
+
+
+def bottleneck_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.bottleneck_ratio(_tables(spark, base_dir).visits)
+
+
+def sla_breach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.sla_breach(_tables(spark, base_dir).visits)
+
+
+def volume_vs_breach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.volume_vs_breach(_tables(spark, base_dir).visits)
+
+
+def four_hour_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.four_hour_compliance(_tables(spark, base_dir).visits)
+
+
+def flow_percentiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.flow_percentiles_approx(_tables(spark, base_dir).visits)
+
+
+# Network and site KPIs -----------------------------------------------------
+
+
+def system_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return network.system_kpis(t.visits, t.financials)
+
+
+def visit_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.visit_share(_tables(spark, base_dir).visits)
+
+
+def seasonal_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.seasonal_profile(_tables(spark, base_dir).visits)
+
+
+def deviation_from_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.deviation_from_network(_tables(spark, base_dir).visits)
+
+
+def satisfaction_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.satisfaction_trend(_tables(spark, base_dir).visits)
+
+
+def chronic_icu_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.chronic_icu_demand(_tables(spark, base_dir).visits)
+
+
+def outcome_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.outcome_distribution(_tables(spark, base_dir).visits)
+
+
+def critical_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.critical_alerts(_tables(spark, base_dir).visits)
+
+
+def hospital_month_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.hospital_month_visits(_tables(spark, base_dir).visits)
+
+
+def distinct_patients_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.distinct_patients_approx(_tables(spark, base_dir).visits)
+
+
+def volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.volume_forecast(_tables(spark, base_dir).visits)
+
+
+def compliance_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.compliance_grid(_tables(spark, base_dir).visits)
+
+
+def winter_surge_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return network.winter_surge_report(t.visits, t.staffing)
+
+
+# Dimensions and monthly loads ----------------------------------------------
+
+
+def hospital_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.hospital_dimension(_tables(spark, base_dir).hospital)
+
+
+def patient_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.patient_dimension(_tables(spark, base_dir).patients)
+
+
+def staffing_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.staffing_load(_tables(spark, base_dir).staffing)
+
+
+def burnout_overtime(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dimensions.burnout_overtime(_tables(spark, base_dir).staffing)
+
+
+def hospital_month_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return dimensions.hospital_month_fact(t.financials, t.staffing, t.visits)
+
+
+def hospital_performance_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return dimensions.hospital_performance_matrix(t.hospital, t.financials, t.visits, t.staffing)
