@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("hospital", "financials", "staffing", "patients", "visits", "flow_events")
@@ -37,12 +39,18 @@ def duck_frame(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
+    elif isinstance(v, datetime.date):
+        return pd.Timestamp(v).to_datetime64().astype("datetime64[us]")
+    if isinstance(v, np.datetime64):
+        return v.astype("datetime64[us]")
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
+        return v.to_datetime64().astype("datetime64[us]")
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
