@@ -54,6 +54,13 @@ RETENTION_MAX_OFFSET = 3
 READMISSION_DAYS = 30
 WINTER_MONTHS = (12, 1, 2)
 
+# Buckets of the written clean visit table (clustered by visit_id).
+VISIT_BUCKETS = 8
+
+# Incremental merge of the visit log: batch width and batches per commit.
+MERGE_BATCH_WIDTH = "1 day"
+MERGE_BATCHES_PER_COMMIT = 31
+
 # Live alerts.
 UNTREATED_LIMIT_MINUTES = 45
 CARDIAC_LIMIT_MINUTES = 20

@@ -77,6 +77,13 @@ def forecast(
     coef = trend_coefficients(financials, base_year).join(
         hospital.select("hospital_id", "hospital_name"), "hospital_id"
     )
+    return forecast_from_coefficients(coef, horizon, base_year)
+
+
+def forecast_from_coefficients(
+    coef: DataFrame, horizon: int = params.FORECAST_HORIZON, base_year: int = params.BASE_YEAR
+) -> DataFrame:
+    """Forecast rows from per-site coefficients that already carry hospital_name."""
     steps = _steps(coef, horizon, base_year)
     rev = F.col("rev_intercept") + F.col("rev_slope") * F.col("period")
     cost = F.col("cost_intercept") + F.col("cost_slope") * F.col("period")
@@ -105,6 +112,11 @@ def trend_ranking(financials: DataFrame, hospital: DataFrame, base_year: int = p
     coef = trend_coefficients(financials, base_year).join(
         hospital.select("hospital_id", "hospital_name"), "hospital_id"
     )
+    return ranking_from_coefficients(coef)
+
+
+def ranking_from_coefficients(coef: DataFrame) -> DataFrame:
+    """Trend ranking rows from per-site coefficients that carry hospital_name."""
     out = coef.select(
         "hospital_name",
         "hospital_id",

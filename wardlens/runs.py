@@ -8,13 +8,16 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import clinical, cohorts, dimensions, finance, flow, network, quality
+from wardlens.plans import clinical, cohorts, dimensions, finance, flow, jobs, merge, network, quality
 from wardlens.plans import forecast as fc
-from wardlens.session import use_utc
+from wardlens.session import use_utc, work_root
 from wardlens.sources import Tables
-from wardlens.sources.tables import table_path
+from wardlens.sources.tables import SCHEMAS, check_columns, table_path
+from wardlens.streaming import flow as stream
 
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -291,3 +294,121 @@ def hospital_month_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def hospital_performance_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return dimensions.hospital_performance_matrix(t.hospital, t.financials, t.visits, t.staffing)
+
+
+# Refresh jobs that write tables -------------------------------------------
+
+
+def _out_dir(spark: SparkSession, base_dir: str, job: str) -> str:
+    """Stable output folder of one job for one input folder, under the work root.
+
+    A rerun on the same input replaces what the previous run wrote.
+    """
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/{job}/{key}"
+
+
+def financials_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return jobs.financials_load(spark, t.financials, _out_dir(spark, base_dir, "financials_load"))
+
+
+def forecast_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return jobs.forecast_refresh(spark, t.financials, t.hospital, _out_dir(spark, base_dir, "forecast_refresh"))
+
+
+def financial_diagnosis_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return jobs.financial_diagnosis_refresh(
+        spark,
+        table_path(base_dir, "financials"),
+        table_path(base_dir, "hospital"),
+        t.financials,
+        t.hospital,
+        _out_dir(spark, base_dir, "financial_diagnosis_refresh"),
+    )
+
+
+def visit_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return jobs.visit_log_ingest(spark, t.visits, t.patients, t.hospital, _out_dir(spark, base_dir, "visit_log_ingest"))
+
+
+def visit_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return merge.visit_incremental_merge(spark, t.visits, _out_dir(spark, base_dir, "visit_incremental_merge"))
+
+
+def visit_analytics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return jobs.visit_analytics_refresh(
+        spark, t.visits, t.patients, t.hospital, _out_dir(spark, base_dir, "visit_analytics_refresh")
+    )
+
+
+# Live flow streams ---------------------------------------------------------
+
+
+def _events(spark: SparkSession, base_dir: str) -> DataFrame:
+    use_utc(spark)
+    path = table_path(base_dir, "flow_events")
+    check_columns(spark.read.parquet(path).schema, "flow_events")
+    return stream.read_events(spark, path[: -len(".parquet")] + "*.parquet")
+
+
+def _stream_run(spark: SparkSession, base_dir: str, job: str) -> stream.StreamRun:
+    out = _out_dir(spark, base_dir, job)
+    return stream.StreamRun(sink=f"{out}/sink", checkpoint=f"{out}/checkpoint")
+
+
+def _run_stream(spark: SparkSession, base_dir: str, job: str, df: DataFrame) -> DataFrame:
+    run = _stream_run(spark, base_dir, job)
+    stream.run_to_parquet(df, run, name=None).awaitTermination()
+    return spark.read.schema(df.schema).parquet(run.sink)
+
+
+def flow_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _stream_run(spark, base_dir, "flow_event_ingest")
+    stream.flow_event_ingest(_events(spark, base_dir), run).awaitTermination()
+    cols = SCHEMAS["flow_events"].fieldNames()
+    return spark.read.parquet(run.sink).select(*cols)
+
+
+def untreated_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_stream(spark, base_dir, "untreated_alert", stream.untreated_alert_stream(_events(spark, base_dir)))
+
+
+def cardiac_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_stream(spark, base_dir, "cardiac_alert", stream.cardiac_alert_stream(_events(spark, base_dir)))
+
+
+def live_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _run_stream(spark, base_dir, "live_kpis", stream.live_kpis_stream(_events(spark, base_dir)))
+
+
+def live_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    hospital = _tables(spark, base_dir).hospital
+    run = _stream_run(spark, base_dir, "live_enrich")
+    stream.live_enrich(_events(spark, base_dir), hospital, run).awaitTermination()
+    return spark.read.parquet(run.sink).select(*stream.ENRICHED_COLUMNS)
+
+
+def _flow_pairs(spark: SparkSession, base_dir: str):
+    """Run the shared visit event-pair stream; return the pairs table and its watermark."""
+    run = _stream_run(spark, base_dir, "flow_pairs")
+    df = stream.flow_pairs_stream(_events(spark, base_dir))
+    query = stream.run_to_parquet(df, run)
+    query.awaitTermination()
+    watermark = stream.record_watermark(spark, query, f"{run.sink}_watermark")
+    return spark.read.schema(df.schema).parquet(run.sink), watermark
+
+
+def live_wait_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs, _ = _flow_pairs(spark, base_dir)
+    return stream.wait_times_from_pairs(pairs)
+
+
+def live_sla_breach(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs, watermark = _flow_pairs(spark, base_dir)
+    return stream.sla_breach_from_pairs(pairs, watermark)
