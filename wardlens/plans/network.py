@@ -326,37 +326,32 @@ def compliance_grid(visits: DataFrame, **weights) -> DataFrame:
 
 
 def winter_surge_report(visits: DataFrame, staffing: DataFrame) -> DataFrame:
-    """Network month by month: volume, resuscitation cases, satisfaction, burnout, overtime.
+    """Network month by month: volume, acuity-4 cases, satisfaction, burnout, overtime.
 
+    One row per calendar month present in current visits or staffing returns.
     Visits and staffing returns are each summarised to months on their own and
-    then joined, so neither multiplies the other. Resuscitation cases are
-    visits triaged 'Resus'; staffing counts each distinct return once and reads
-    negative overtime as missing. Winter months are flagged.
+    then joined, so neither multiplies the other; a month missing on one side
+    gets zero counts and null means. Staffing counts each distinct return once
+    and reads negative overtime as missing.
     """
-    cur = clean_current_visits(visits)
+    cur = current_visits(visits)
     v = cur.groupBy(F.year("arrival_ts").alias("year"), F.month("arrival_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("visits"),
-        F.count(F.when(F.col("triage_priority") == "Resus", 1)).alias("resus_visits"),
-        F.count(F.when(F.col("severity") == 4, 1)).alias("acuity4_visits"),
+        F.count(F.when(F.col("severity") == 4, 1)).alias("severe_visits"),
         F.avg("satisfaction").alias("avg_satisfaction"),
     )
-    s = staffing.distinct().filter(F.col("month").isNotNull())
+    s = staffing.distinct()
     s = s.groupBy("year", "month").agg(
         F.avg(F.col("burnout_index").cast("double")).alias("avg_burnout"),
         F.avg(F.when(F.col("overtime_hours") >= 0, F.col("overtime_hours")).cast("double")).alias("avg_overtime"),
-        F.sum(F.when(F.col("overtime_hours") >= 0, F.col("overtime_hours"))).cast("double").alias("total_overtime"),
     )
     out = v.join(s, ["year", "month"], "full")
     return out.select(
-        "year",
-        "month",
-        F.col("month").isin(*params.WINTER_MONTHS).alias("is_winter"),
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
         F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
-        F.coalesce("resus_visits", F.lit(0)).cast("bigint").alias("resus_visits"),
-        F.coalesce("acuity4_visits", F.lit(0)).cast("bigint").alias("acuity4_visits"),
-        safe_div(F.lit(100.0) * F.col("resus_visits"), F.col("visits")).alias("resus_pct"),
+        F.coalesce("severe_visits", F.lit(0)).cast("bigint").alias("severe_visits"),
         "avg_satisfaction",
         "avg_burnout",
         "avg_overtime",
-        "total_overtime",
     )
