@@ -204,3 +204,40 @@ def flow_percentiles_approx(visits: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("p")[1].alias("p90"),
         F.col("p")[2].alias("p95"),
     )
+
+
+def length_of_stay(events: DataFrame) -> DataFrame:
+    """Per site, whole minutes from a visit's arrival to its discharge in the flow stream.
+
+    A stay runs from the visit's first 'arrived' event to its first
+    'discharged' event, at the site of the arrival; visits not (yet)
+    discharged, and discharges stamped before the arrival, are left out.
+    Redelivered or repeated events cannot change a first time, so the events
+    need no dedupe. The per-visit step is a partial aggregate; stays are whole
+    minutes, so the per-site percentile state is bounded by the longest stay,
+    not by the number of visits.
+    """
+    arrived = F.col("kind") == "arrived"
+    per_visit = events.groupBy("visit_id").agg(
+        F.min(F.when(arrived, F.struct("ts", "hospital_id"))).alias("a"),
+        F.min(F.when(F.col("kind") == "discharged", F.col("ts"))).alias("discharged"),
+    )
+    micros = F.unix_micros("discharged") - F.unix_micros(F.col("a.ts"))
+    stays = per_visit.filter(F.col("a").isNotNull() & (micros >= 0)).select(
+        F.col("a.hospital_id").alias("hospital_id"), F.floor(micros / F.lit(60_000_000)).alias("stay")
+    )
+    agg = stays.groupBy("hospital_id").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.percentile("stay", QUANTILES).alias("p"),
+        F.avg("stay").alias("mean"),
+        F.max("stay").alias("max"),
+    )
+    return agg.select(
+        "hospital_id",
+        F.col("stays").cast("bigint").alias("stays"),
+        F.col("p")[0].alias("median_stay_minutes"),
+        F.col("p")[1].alias("p90_stay_minutes"),
+        F.col("p")[2].alias("p95_stay_minutes"),
+        F.col("mean").alias("mean_stay_minutes"),
+        F.col("max").cast("bigint").alias("max_stay_minutes"),
+    )

@@ -355,3 +355,35 @@ def winter_surge_report(visits: DataFrame, staffing: DataFrame) -> DataFrame:
         "avg_burnout",
         "avg_overtime",
     )
+
+
+def arrival_pattern(visits: DataFrame) -> DataFrame:
+    """Per site, current visits by weekday (1 = Monday) and hour of arrival (UTC).
+
+    For rosters: arrivals, their share of the site's visits, mean wait and
+    delay, and the share of waits over the limit in each weekday-hour slot.
+    The slot aggregate comes first; the site share is a window over at most
+    168 slot rows per site.
+    """
+    cur = clean_current_visits(visits)
+    slots = cur.groupBy(
+        "hospital_id",
+        (F.weekday("arrival_ts") + 1).cast("int").alias("weekday"),
+        F.hour("arrival_ts").cast("int").alias("hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg("wait_time_minutes").alias("avg_wait_minutes"),
+        F.avg("treatment_delay_minutes").alias("avg_delay_minutes"),
+        breach_pct("wait_time_minutes", params.WAIT_LIMIT_MINUTES).alias("wait_breach_pct"),
+    )
+    site_total = F.sum("visits").over(Window.partitionBy("hospital_id"))
+    return slots.select(
+        "hospital_id",
+        "weekday",
+        "hour",
+        F.col("visits").cast("bigint").alias("visits"),
+        (F.col("visits") / site_total).alias("share_of_site"),
+        "avg_wait_minutes",
+        "avg_delay_minutes",
+        "wait_breach_pct",
+    )

@@ -210,6 +210,10 @@ def flow_percentiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return flow.flow_percentiles_approx(_tables(spark, base_dir).visits)
 
 
+def length_of_stay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.length_of_stay(_tables(spark, base_dir).flow_events)
+
+
 # Network and site KPIs -----------------------------------------------------
 
 
@@ -262,6 +266,10 @@ def compliance_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.compliance_grid(_tables(spark, base_dir).visits)
 
 
+def arrival_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.arrival_pattern(_tables(spark, base_dir).visits)
+
+
 def winter_surge_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return network.winter_surge_report(t.visits, t.staffing)
