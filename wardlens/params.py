@@ -47,6 +47,10 @@ ALERT_RULES = (
     ("mortality_rate", "above", 0.05),
 )
 
+# Approximate distinct patients: groups whose sketch estimate is below this
+# are counted exactly, since register collisions weigh heavily in small groups.
+DISTINCT_EXACT_BELOW = 1000
+
 DEVIATION_THRESHOLD_PCT = 20.0
 HIGH_RISK_AUDIT_SIZE = 20
 FREQUENT_ATTENDER_MIN_VISITS = 4
