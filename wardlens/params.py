@@ -61,9 +61,12 @@ WINTER_MONTHS = (12, 1, 2)
 # Buckets of the written clean visit table (clustered by visit_id).
 VISIT_BUCKETS = 8
 
-# Incremental merge of the visit log: batch width and batches per commit.
+# Incremental merge of the visit log: batch width, and how many batch rows a
+# commit gathers: at least MERGE_MIN_COMMIT_ROWS, and at least
+# MERGE_COMMIT_GROWTH times the rows already in the target.
 MERGE_BATCH_WIDTH = "1 day"
-MERGE_BATCHES_PER_COMMIT = 31
+MERGE_MIN_COMMIT_ROWS = 1_000_000
+MERGE_COMMIT_GROWTH = 1.0
 
 # Live alerts.
 UNTREATED_LIMIT_MINUTES = 45

@@ -13,6 +13,14 @@ appends one row (version, folder, end of the last merged batch) to the
 ``_commits`` log. A run resumes after the last logged batch end; a version
 folder written without its log row (a stop between the two writes) is simply
 written again. Version folders superseded within the same run are removed.
+
+A commit rewrites the whole target, so commits are sized by rows rather than
+by a fixed number of batches: each gathers consecutive pending batches until
+they hold at least ``min_rows`` rows and at least ``growth`` times the rows
+already in the target. A backfill of many batches then costs a number of
+commits logarithmic in its size (total rows written stay within a small
+multiple of the log), while a daily run with one small pending batch still
+commits it alone.
 """
 
 from __future__ import annotations
@@ -69,14 +77,35 @@ def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def pending_batches(visits: DataFrame, after: dt.datetime | None, width: str) -> list[tuple]:
-    """(start, end) of every load batch with rows after ``after``, oldest first.
+    """(start, end, rows) of every load batch with rows after ``after``, oldest first.
 
-    One row per batch (a day by default) reaches the driver: the list of batch
-    boundaries, never the rows themselves.
+    One row per batch (a day by default) reaches the driver: the batch
+    boundaries and row counts, never the rows themselves.
     """
     v = visits if after is None else visits.filter(F.col("loaded_at") >= F.lit(after))
-    b = v.select(F.window("loaded_at", width).alias("w")).distinct()
-    return [(r.w.start, r.w.end) for r in b.orderBy("w.start").collect()]
+    b = v.groupBy(F.window("loaded_at", width).alias("w")).agg(F.count(F.lit(1)).alias("rows"))
+    return [(r.w.start, r.w.end, r.rows) for r in b.orderBy("w.start").collect()]
+
+
+def commit_groups(batches: list[tuple], target_rows: int, min_rows: int, growth: float) -> list[list[tuple]]:
+    """Cut the pending batches into commits of at least max(min_rows, growth * target rows).
+
+    The target is assumed to grow by every row merged (an upper bound, as
+    replaced rows do not add to it); the last group may be smaller.
+    """
+    groups: list[list[tuple]] = []
+    group: list[tuple] = []
+    rows = 0
+    for b in batches:
+        group.append(b)
+        rows += b[2]
+        if rows >= max(min_rows, growth * target_rows):
+            groups.append(group)
+            target_rows += rows
+            group, rows = [], 0
+    if group:
+        groups.append(group)
+    return groups
 
 
 def visit_incremental_merge(
@@ -84,7 +113,8 @@ def visit_incremental_merge(
     visits: DataFrame,
     target_dir: str,
     width: str = params.MERGE_BATCH_WIDTH,
-    batches_per_commit: int = params.MERGE_BATCHES_PER_COMMIT,
+    min_rows: int = params.MERGE_MIN_COMMIT_ROWS,
+    growth: float = params.MERGE_COMMIT_GROWTH,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Merge every pending load batch into the target, commit by commit; return the target.
@@ -95,12 +125,13 @@ def visit_incremental_merge(
     version = head.version if head else 0
     current_path = head.path if head else None
     batches = pending_batches(visits, head.batch_end if head else None, width)
+    # Row count of a parquet folder comes from the file footers, not a scan.
+    target_rows = spark.read.parquet(current_path).count() if current_path else 0
     made_here: list[str] = []
     commits = 0
-    for i in range(0, len(batches), batches_per_commit):
+    for group in commit_groups(batches, target_rows, min_rows, growth):
         if max_commits is not None and commits >= max_commits:
             break
-        group = batches[i : i + batches_per_commit]
         start, end = group[0][0], group[-1][1]
         batch = visits.filter((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
         target = spark.read.parquet(current_path) if current_path else None
