@@ -58,8 +58,12 @@ RETENTION_MAX_OFFSET = 3
 READMISSION_DAYS = 30
 WINTER_MONTHS = (12, 1, 2)
 
-# Buckets of the written clean visit table (clustered by visit_id).
-VISIT_BUCKETS = 8
+# Buckets of the written clean visit table (clustered by visit_id): None
+# takes the session's shuffle partition count, which is sized to the cluster.
+VISIT_BUCKETS = None
+
+# Independent outputs of one refresh job written at the same time.
+CONCURRENT_WRITES = 4
 
 # Incremental merge of the visit log: batch width, and how many batch rows a
 # commit gathers: at least MERGE_MIN_COMMIT_ROWS, and at least

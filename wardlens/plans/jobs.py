@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,18 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     w.parquet(path)
 
 
+def _write_all(outputs: dict[str, DataFrame], out_dir: str, workers: int = params.CONCURRENT_WRITES) -> None:
+    """Write independent outputs as concurrent Spark jobs, one folder each.
+
+    Small outputs leave most task slots idle when written one after another;
+    submitted together, the scheduler fills the cluster with their stages.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(_write, df, f"{out_dir}/{name}") for name, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def financials_load(spark: SparkSession, financials: DataFrame, out_dir: str) -> DataFrame:
     """Distinct finance rows with a month, marked when restated; null-month rows quarantined.
 
@@ -94,8 +107,7 @@ def financial_diagnosis_refresh(
         "integrity_check": finance.integrity_check(financials, hospital),
         "diagnosis": finance.diagnosis(financials, hospital),
     }
-    for name, df in outputs.items():
-        _write(df, f"{out_dir}/{name}")
+    _write_all(outputs, out_dir)
     finance.register_risk_view(spark, financials_path, hospital_path)
     return spark.read.parquet(f"{out_dir}/diagnosis")
 
@@ -141,16 +153,18 @@ def visit_analytics_refresh(
 ) -> DataFrame:
     """Raw log → clean current visits → notes, percentiles, scores, SLAs, cohorts → compliance grid.
 
-    The cleansed current table is written once, bucketed by visit_id, so the
-    downstream jobs' per-visit dedupe finds its input already clustered and
-    adds no shuffle; every result is written, and the compliance grid read
-    back is returned.
+    The cleansed current table is written once, bucketed by visit_id (as many
+    buckets as the session's shuffle partitions unless set), so the downstream
+    jobs' per-visit dedupe finds its input already clustered and adds no
+    shuffle; the results, independent of each other, are written concurrently,
+    and the compliance grid read back is returned.
     """
     clean = quality.clean_visits(visits)
+    buckets = params.VISIT_BUCKETS or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = "wardlens_clean_visits_" + hashlib.sha1(out_dir.encode()).hexdigest()[:12]
     (
         clean.write.mode("overwrite")
-        .bucketBy(params.VISIT_BUCKETS, "visit_id")
+        .bucketBy(buckets, "visit_id")
         .option("path", f"{out_dir}/clean_visits")
         .saveAsTable(table)
     )
@@ -167,6 +181,5 @@ def visit_analytics_refresh(
         "quarantine": quality.visit_quarantine(visits, patients, hospital),
         "compliance_grid": network.compliance_grid(cv),
     }
-    for name, df in outputs.items():
-        _write(df, f"{out_dir}/{name}")
+    _write_all(outputs, out_dir)
     return spark.read.parquet(f"{out_dir}/compliance_grid")
