@@ -23,6 +23,10 @@ DELAY_LIMIT_MINUTES = 60
 FOUR_HOUR_LIMIT_MINUTES = 240
 FOUR_HOUR_TARGET_PCT = 95.0
 
+# Breach streaks: a site-day is over when more than this share (percent) of
+# its measured waits breach the wait limit.
+BREACH_STREAK_LIMIT_PCT = 20.0
+
 # Mortality risk score weights: per acuity point, ICU, emergency, delay over the limit.
 SCORE_SEVERITY_WEIGHT = 1.2
 SCORE_ICU_WEIGHT = 3.0

@@ -1,4 +1,4 @@
-"""Patient journeys: 30-day readmission, cohort retention and frequent attenders."""
+"""Patient journeys: 30-day readmission (per site and per chronic condition), cohort retention and frequent attenders."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wardlens import params
 from wardlens.operators.cohort import retention
-from wardlens.operators.current import current_visits
+from wardlens.operators.current import current_visits, latest_rows
 
 
-def readmission_30d(visits: DataFrame, days: int = params.READMISSION_DAYS) -> DataFrame:
-    """Per site, share of visits followed by the same patient's next visit 1..days later.
+def _readmission_days(visits: DataFrame, days: int) -> DataFrame:
+    """(patient_id, day, hospital_id) rows of current visits with ``n`` visits and ``readmitted`` (0 or 1).
 
     A visit's next visit (by arrival time, then visit_id) is 1..days calendar
     days later exactly when the visit is the patient's last of its day and the
@@ -29,11 +29,54 @@ def readmission_30d(visits: DataFrame, days: int = params.READMISSION_DAYS) -> D
         "next_day", F.min("day").over(by_day.rangeBetween(1, Window.unboundedFollowing))
     )
     readmitted = (F.col("last") == F.col("day_last")) & (F.col("next_day") - F.col("day") <= days)
-    per_site = daily.groupBy("hospital_id").agg(
-        F.sum("n").alias("visits"), F.count(F.when(readmitted, 1)).alias("readmissions")
+    return daily.select("patient_id", "day", "hospital_id", "n", F.when(readmitted, 1).otherwise(0).alias("readmitted"))
+
+
+def _rates(df: DataFrame, key: str) -> DataFrame:
+    return df.select(
+        key,
+        F.col("visits").cast("bigint").alias("visits"),
+        F.col("readmissions").cast("bigint").alias("readmissions"),
+        (F.col("readmissions") / F.col("visits")).alias("readmission_rate"),
+    )
+
+
+def readmission_30d(visits: DataFrame, days: int = params.READMISSION_DAYS) -> DataFrame:
+    """Per site of the earlier visit, share of visits followed by the same patient's next visit 1..days later."""
+    per_site = _readmission_days(visits, days).groupBy("hospital_id").agg(
+        F.sum("n").alias("visits"), F.sum("readmitted").alias("readmissions")
     )
-    return per_site.select(
-        "hospital_id",
+    return _rates(per_site, "hospital_id")
+
+
+def readmission_by_chronic_condition(
+    visits: DataFrame, patients: DataFrame, days: int = params.READMISSION_DAYS
+) -> DataFrame:
+    """Readmission rate (as in ``readmission_30d``) per chronic condition of the patient register.
+
+    The condition label is the register's chronic_condition trimmed; null or
+    blank is 'none', and a patient missing from the register is
+    'unregistered' (a patient registered twice takes the latest registration). Visits are first summed to one row per patient, so the
+    join with the register meets one row per patient on each side (a shuffle
+    join on patient_id, or a broadcast only when Spark measures the register
+    as small), and the final grouping runs over those rows.
+    """
+    per_patient = _readmission_days(visits, days).groupBy("patient_id").agg(
+        F.sum("n").alias("visits"), F.sum("readmitted").alias("readmissions")
+    )
+    label = F.coalesce(F.nullif(F.trim("chronic_condition"), F.lit("")), F.lit("none"))
+    register = latest_rows(patients.filter(F.col("patient_id").isNotNull()), "patient_id", "registered_at").select(
+        "patient_id", label.alias("condition")
+    )
+    joined = per_patient.join(register, "patient_id", "left").select(
+        F.coalesce("condition", F.lit("unregistered")).alias("chronic_condition"), "visits", "readmissions"
+    )
+    per_condition = joined.groupBy("chronic_condition").agg(
+        F.count(F.lit(1)).alias("patients"), F.sum("visits").alias("visits"), F.sum("readmissions").alias("readmissions")
+    )
+    return per_condition.select(
+        "chronic_condition",
+        F.col("patients").cast("bigint").alias("patients"),
         F.col("visits").cast("bigint").alias("visits"),
         F.col("readmissions").cast("bigint").alias("readmissions"),
         (F.col("readmissions") / F.col("visits")).alias("readmission_rate"),

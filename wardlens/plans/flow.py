@@ -135,6 +135,49 @@ def sla_breach(
     )
 
 
+def breach_streaks(
+    visits: DataFrame,
+    wait_limit: float = params.WAIT_LIMIT_MINUTES,
+    limit_pct: float = params.BREACH_STREAK_LIMIT_PCT,
+) -> DataFrame:
+    """Per site, runs of consecutive UTC calendar days whose wait-breach share is over ``limit_pct``.
+
+    A day counts when it has a measured wait and more than ``limit_pct`` percent
+    of its measured waits are strictly over ``wait_limit``; a day with no
+    measured wait ends a run. Each run gives its first and last day, length,
+    measured and breaching visits and pooled breach share.
+
+    Visits are summed to one row per site and day before anything else (a
+    partial aggregate, so a hot site is combined map side); the runs are then
+    found as gaps and islands over those site-days: ``day - row_number()``
+    over a site's over-limit days is constant within a run. The windows run
+    per site over at most one row per calendar day.
+    """
+    cur = clean_current_visits(visits).filter(F.col("wait_time_minutes").isNotNull())
+    daily = cur.groupBy("hospital_id", F.to_date("arrival_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("measured"), F.count(F.when(F.col("wait_time_minutes") > wait_limit, 1)).alias("breached")
+    )
+    over = daily.filter(F.lit(100.0) * F.col("breached") > F.lit(limit_pct) * F.col("measured"))
+    by_site = Window.partitionBy("hospital_id").orderBy("day")
+    runs = over.withColumn("run", F.date_sub("day", F.row_number().over(by_site).cast("int")))
+    streaks = runs.groupBy("hospital_id", "run").agg(
+        F.min("day").alias("start_date"),
+        F.max("day").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+        F.sum("measured").alias("measured"),
+        F.sum("breached").alias("breached"),
+    )
+    return streaks.select(
+        "hospital_id",
+        "start_date",
+        "end_date",
+        F.col("days").cast("int").alias("days"),
+        F.col("measured").cast("bigint").alias("measured"),
+        F.col("breached").cast("bigint").alias("breached"),
+        (F.lit(100.0) * F.col("breached") / F.col("measured")).alias("breach_pct"),
+    )
+
+
 def volume_vs_breach(
     visits: DataFrame, reference_site: int | None = None, wait_limit: float = params.WAIT_LIMIT_MINUTES
 ) -> DataFrame:

@@ -166,6 +166,11 @@ def readmission_30d(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.readmission_30d(_tables(spark, base_dir).visits)
 
 
+def readmission_by_chronic_condition(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return cohorts.readmission_by_chronic_condition(t.visits, t.patients)
+
+
 def frequent_attenders(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return cohorts.frequent_attenders(t.visits, t.patients)
@@ -198,6 +203,10 @@ def sla_breach(spark: SparkSession, base_dir: str) -> DataFrame:
     return flow.sla_breach(_tables(spark, base_dir).visits)
 
 
+def breach_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.breach_streaks(_tables(spark, base_dir).visits)
+
+
 def volume_vs_breach(spark: SparkSession, base_dir: str) -> DataFrame:
     return flow.volume_vs_breach(_tables(spark, base_dir).visits)
 
