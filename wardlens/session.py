@@ -10,21 +10,29 @@ from pyspark.sql import SparkSession
 def build_session(
     master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardlens", extra: dict | None = None
 ) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, AQE on, UI off)."""
-    b = SparkSession.builder
-    for k, v in (extra or {}).items():
+    """A session with the settings the jobs assume (UTC, AQE on, UI off).
+
+    Stream state (join buffers, windows, de-duplication keys) is kept in
+    RocksDB with changelog checkpoints, so large state lives off the JVM heap
+    and each micro-batch checkpoints only what changed. ``extra`` settings are
+    applied last and override these.
+    """
+    conf = {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    conf.update(extra or {})
+    b = SparkSession.builder.master(master).appName(app)
+    for k, v in conf.items():
         b = b.config(k, v)
-    return (
-        b.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    return b.getOrCreate()
 
 
 def use_utc(spark: SparkSession) -> None:
