@@ -12,19 +12,16 @@ def build_session(
 ) -> SparkSession:
     """A session with the settings the jobs assume (UTC, AQE on, UI off).
 
-    Stream state (join buffers, windows, de-duplication keys) is kept in
-    RocksDB with changelog checkpoints, so large state lives off the JVM heap
-    and each micro-batch checkpoints only what changed. ``extra`` settings are
-    applied last and override these.
+    ``extra`` settings are applied last and override these. Stream state
+    stays in Spark's default state store, which is fastest while the state
+    (bounded by the watermark and the visit span) fits in executor memory;
+    for larger state pass the RocksDB provider in ``extra``.
     """
     conf = {
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
