@@ -23,6 +23,10 @@ DELAY_LIMIT_MINUTES = 60
 FOUR_HOUR_LIMIT_MINUTES = 240
 FOUR_HOUR_TARGET_PCT = 95.0
 
+# Hourly occupancy: a visit with no discharge event (or one past this) counts
+# as present for this many hours after its arrival, the span of one visit.
+OCCUPANCY_MAX_STAY_HOURS = 24
+
 # Breach streaks: a site-day is over when more than this share (percent) of
 # its measured waits breach the wait limit.
 BREACH_STREAK_LIMIT_PCT = 20.0

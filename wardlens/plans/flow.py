@@ -284,3 +284,68 @@ def length_of_stay(events: DataFrame) -> DataFrame:
         F.col("mean").alias("mean_stay_minutes"),
         F.col("max").cast("bigint").alias("max_stay_minutes"),
     )
+
+
+def hourly_occupancy(events: DataFrame, max_stay_hours: int = params.OCCUPANCY_MAX_STAY_HOURS) -> DataFrame:
+    """Per site and UTC hour: arrivals, departures and patients present at the hour's end.
+
+    A visit is present from its first 'arrived' event (at that event's site)
+    until it leaves: its first 'discharged' event at or after the arrival,
+    but at most ``max_stay_hours`` after the arrival; a visit never
+    discharged leaves at that bound, so open visits do not pile up. It is
+    present at instant t when arrival < t <= leave. Visits without an arrival
+    event are not counted.
+
+    Visits reduce to one (site, arrival hour, leave hour) row by a partial
+    aggregate on visit_id; those are counted per site and hour. Occupancy is
+    the running sum of arrivals minus departures over a site's hours with a
+    change: a window per site over at most one row per hour, however many
+    visits the site has. The hours up to the site's next change keep the same
+    occupancy and are filled in from a sequence, so every hour from the
+    site's first arrival to its last departure has a row.
+    """
+    arrived = (F.col("kind") == "arrived") & F.col("ts").isNotNull()
+    per_visit = events.filter(F.col("visit_id").isNotNull()).groupBy("visit_id").agg(
+        F.min(F.when(arrived, F.struct("ts", "hospital_id"))).alias("a"),
+        F.min(F.when(F.col("kind") == "discharged", F.col("ts"))).alias("discharged"),
+    )
+    arrival = F.col("a.ts")
+    bound = arrival + F.make_dt_interval(F.lit(0), F.lit(max_stay_hours))
+    leave = F.when(F.col("discharged") >= arrival, F.least("discharged", bound)).otherwise(bound)
+    stays = per_visit.filter(F.col("a").isNotNull()).select(
+        F.col("a.hospital_id").alias("hospital_id"),
+        F.date_trunc("hour", arrival).alias("arrival_hour"),
+        F.date_trunc("hour", leave).alias("leave_hour"),
+    )
+    moves = stays.select(
+        "hospital_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("arrival_hour").alias("hour"), F.lit(1).alias("arr"), F.lit(0).alias("dep")),
+                F.struct(F.col("leave_hour").alias("hour"), F.lit(0).alias("arr"), F.lit(1).alias("dep")),
+            )
+        ).alias("m"),
+    )
+    per_hour = moves.groupBy("hospital_id", F.col("m.hour").alias("hour")).agg(
+        F.sum("m.arr").alias("arr"), F.sum("m.dep").alias("dep")
+    )
+    by_hour = Window.partitionBy("hospital_id").orderBy("hour")
+    upto = by_hour.rowsBetween(Window.unboundedPreceding, 0)
+    one_hour = F.make_dt_interval(F.lit(0), F.lit(1))
+    runs = per_hour.select(
+        "hospital_id",
+        "hour",
+        "arr",
+        "dep",
+        (F.sum("arr").over(upto) - F.sum("dep").over(upto)).alias("occ"),
+        F.coalesce(F.lead("hour").over(by_hour) - one_hour, F.col("hour")).alias("until"),
+    )
+    filled = runs.select("*", F.explode(F.sequence("hour", "until", one_hour)).alias("hour_start"))
+    first = F.col("hour_start") == F.col("hour")
+    return filled.select(
+        "hospital_id",
+        "hour_start",
+        F.when(first, F.col("arr")).otherwise(0).cast("bigint").alias("arrivals"),
+        F.when(first, F.col("dep")).otherwise(0).cast("bigint").alias("departures"),
+        F.col("occ").cast("bigint").alias("occupancy"),
+    )

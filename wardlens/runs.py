@@ -223,6 +223,10 @@ def length_of_stay(spark: SparkSession, base_dir: str) -> DataFrame:
     return flow.length_of_stay(_tables(spark, base_dir).flow_events)
 
 
+def hourly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.hourly_occupancy(_tables(spark, base_dir).flow_events)
+
+
 # Network and site KPIs -----------------------------------------------------
 
 
