@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from wardlens import params
 from wardlens.functions import round_half_up, safe_div, quarter_label
+from wardlens.operators.totals import with_totals
 
 MONEY_COLUMNS = [
     "revenue",
@@ -497,17 +498,15 @@ def archetype_matrix(financials: DataFrame, hospital: DataFrame) -> DataFrame:
 def quality_finance_quadrant(financials: DataFrame) -> DataFrame:
     """Each site's quadrant of mean margin against mean readmission, cut at network means."""
     net = financials.agg(
-        F.struct(
-            decimal_mean(F.sum("profit_margin"), F.count("profit_margin")).cast("double").alias("m"),
-            decimal_mean(F.sum("readmission_rate"), F.count("readmission_rate")).cast("double").alias("r"),
-        )
-    ).scalar()
+        decimal_mean(F.sum("profit_margin"), F.count("profit_margin")).cast("double").alias("network_margin"),
+        decimal_mean(F.sum("readmission_rate"), F.count("readmission_rate")).cast("double").alias("network_readmission"),
+    )
     s = site_sums(financials).select(
         "hospital_id",
         mean_of("profit_margin").cast("double").alias("margin"),
         mean_of("readmission_rate").cast("double").alias("readmission"),
     )
-    s = s.withColumn("network_margin", net.getField("m")).withColumn("network_readmission", net.getField("r"))
+    s = with_totals(s, net)
     hi_m = F.col("margin") >= F.col("network_margin")
     lo_r = F.col("readmission") <= F.col("network_readmission")
     quadrant = (

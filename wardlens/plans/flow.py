@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardlens import params
 from wardlens.functions import safe_div
 from wardlens.operators.current import clean_current_visits
+from wardlens.operators.totals import with_totals
 
 STAGES = {"wait": "wait_time_minutes", "delay": "treatment_delay_minutes"}
 QUANTILES = [0.5, 0.9, 0.95]
@@ -74,18 +75,18 @@ def _tier(value: Column, p50: Column, p90: Column, p95: Column) -> Column:
 def network_tiers(visits: DataFrame) -> DataFrame:
     """Every current visit placed against network wait and delay percentiles.
 
-    The network percentiles are one scalar subquery, evaluated once before the
-    per-visit pass, so no row is ever gathered into a single partition.
+    The network percentiles are one global aggregate (partial value-count maps
+    merged into one row), broadcast to the per-visit pass, so no visit row is
+    ever gathered into a single partition and the log is read once for the
+    percentiles and once for the visits.
     """
     cur = clean_current_visits(visits).select("visit_id", "hospital_id", *STAGES.values())
     net = cur.agg(
-        F.struct(
-            F.percentile("wait_time_minutes", QUANTILES).alias("w"),
-            F.percentile("treatment_delay_minutes", QUANTILES).alias("d"),
-        )
-    ).scalar()
-    w, d = net.getField("w"), net.getField("d")
-    return cur.select(
+        F.percentile("wait_time_minutes", QUANTILES).alias("_w"),
+        F.percentile("treatment_delay_minutes", QUANTILES).alias("_d"),
+    )
+    w, d = F.col("_w"), F.col("_d")
+    return with_totals(cur, net).select(
         "visit_id",
         "hospital_id",
         "wait_time_minutes",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardlens import params
 from wardlens.functions import died, label_or_unknown, month_index, risk_score, safe_div
 from wardlens.operators.current import clean_current_visits, current_visits
+from wardlens.operators.totals import with_totals
 from wardlens.plans.flow import breach_pct
 
 def _all_rows() -> Window:
@@ -29,26 +30,24 @@ def _mortality(outcome: str = "outcome") -> Column:
 def system_kpis(visits: DataFrame, financials: DataFrame) -> DataFrame:
     """Headline network KPIs in one row; each source is summarised on its own."""
     fin = financials.agg(
-        F.struct(
-            F.avg(F.col("readmission_rate").cast("double")).alias("readmission_rate"),
-            F.avg(F.col("bed_occupancy_rate").cast("double")).alias("bed_occupancy_rate"),
-            F.avg(F.col("profit_margin").cast("double")).alias("avg_profit_margin"),
-            F.sum("revenue").cast("double").alias("total_revenue"),
-        )
-    ).scalar()
+        F.avg(F.col("readmission_rate").cast("double")).alias("readmission_rate"),
+        F.avg(F.col("bed_occupancy_rate").cast("double")).alias("bed_occupancy_rate"),
+        F.avg(F.col("profit_margin").cast("double")).alias("avg_profit_margin"),
+        F.sum("revenue").cast("double").alias("total_revenue"),
+    )
     v = clean_current_visits(visits).agg(
         F.avg("wait_time_minutes").alias("avg_wait_minutes"),
         F.avg("satisfaction").alias("avg_satisfaction"),
         _mortality().alias("mortality_rate"),
     )
-    return v.select(
+    return with_totals(v, fin).select(
         "avg_wait_minutes",
-        fin.getField("readmission_rate").alias("readmission_rate"),
+        "readmission_rate",
         "avg_satisfaction",
         "mortality_rate",
-        fin.getField("bed_occupancy_rate").alias("bed_occupancy_rate"),
-        fin.getField("avg_profit_margin").alias("avg_profit_margin"),
-        fin.getField("total_revenue").alias("total_revenue"),
+        "bed_occupancy_rate",
+        "avg_profit_margin",
+        "total_revenue",
     )
 
 
