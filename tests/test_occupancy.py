@@ -1,4 +1,4 @@
-"""Hourly occupancy against a brute-force count of present visits, on hand-built flow events."""
+"""Hourly occupancy and left-without-treatment counts against brute force, on hand-built flow events."""
 
 import datetime as dt
 import random
@@ -105,3 +105,53 @@ def test_occupancy_random_against_brute_force(spark):
         if rng.random() < 0.05:
             rows.append(rows[-1])
     assert _got(spark, rows) == _brute(rows)
+
+
+def _brute_left(rows, max_stay=24):
+    ev = [r for r in rows if r[1] is not None and r[4] is not None]
+    end = max(r[4] for r in ev)
+    first = {}
+    for _, vid, hid, kind, ts in ev:
+        if kind == "arrived" and (vid not in first or ts < first[vid][0]):
+            first[vid] = (ts, hid)
+    out = {}
+    for vid, (arr, hid) in first.items():
+        if arr + max_stay * H > end:
+            continue
+        later = {k for _, v, _, k, ts in ev if v == vid and ts >= arr}
+        key = (hid, arr.year, arr.month)
+        a, nr, nt = out.get(key, (0, 0, 0))
+        out[key] = (a + 1, nr + ("roomed" not in later), nt + ("treated" not in later))
+    return out
+
+
+def test_left_without_treatment_against_brute_force(spark):
+    t = dt.datetime
+    rows = [
+        (1, 1, 1, "arrived", t(2025, 5, 1, 10)),
+        (2, 1, 1, "roomed", t(2025, 5, 1, 10, 5)),
+        (3, 1, 1, "treated", t(2025, 5, 1, 11)),
+        (4, 2, 1, "arrived", t(2025, 5, 1, 12)),
+        (5, 2, 1, "treated", t(2025, 5, 1, 11)),       # stamped before the arrival: ignored
+        (6, 3, 1, "arrived", t(2025, 5, 31, 23)),      # May visit, roomed in June
+        (7, 3, 1, "roomed", t(2025, 6, 1, 0, 30)),
+        (8, 4, 2, "arrived", t(2025, 6, 2, 9)),        # within 24 hours of the last event: still open
+        (9, 5, 2, "treated", t(2025, 6, 2, 12)),       # no arrival: not counted; last event of the table
+        (10, None, 2, "arrived", t(2025, 5, 1)),       # no visit id
+        (3, 1, 1, "treated", t(2025, 5, 1, 11)),       # exact repeat
+    ]
+    got = {(r.hospital_id, r.year, r.month): (r.arrivals, r.not_roomed, r.not_treated)
+           for r in flow.left_without_treatment(_events(spark, rows)).collect()}
+    assert got == _brute_left(rows)
+    assert got == {(1, 2025, 5): (3, 1, 2)}
+    rng = random.Random(5)
+    rows, eid = [], 0
+    for vid in range(200):
+        arr = dt.datetime(2025, 5, 1) + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 60))
+        for kind, p in (("arrived", 0.95), ("roomed", 0.8), ("treated", 0.7)):
+            if rng.random() < p:
+                eid += 1
+                rows.append((eid, vid, rng.choice([1, 2]), kind, arr + dt.timedelta(minutes=rng.randrange(-20, 300))))
+    got = {(r.hospital_id, r.year, r.month): (r.arrivals, r.not_roomed, r.not_treated)
+           for r in flow.left_without_treatment(_events(spark, rows)).collect()}
+    assert got == _brute_left(rows)

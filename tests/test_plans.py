@@ -17,7 +17,7 @@ WRITING = {
     "live_enrich", "live_wait_times", "live_sla_breach",
 }
 # Jobs that attach a one-row global aggregate to their rows (a broadcast of exactly one row).
-ONE_ROW_ATTACH = {"network_tiers", "quality_finance_quadrant", "system_kpis"}
+ONE_ROW_ATTACH = {"network_tiers", "quality_finance_quadrant", "system_kpis", "left_without_treatment"}
 # Jobs whose output is the whole cleansed visit row.
 ALL_VISIT_COLUMNS = {"clean_visits"}
 

@@ -350,3 +350,47 @@ def hourly_occupancy(events: DataFrame, max_stay_hours: int = params.OCCUPANCY_M
         F.when(first, F.col("dep")).otherwise(0).cast("bigint").alias("departures"),
         F.col("occ").cast("bigint").alias("occupancy"),
     )
+
+
+def left_without_treatment(events: DataFrame, max_stay_hours: int = params.OCCUPANCY_MAX_STAY_HOURS) -> DataFrame:
+    """Per site and UTC month of arrival: visits that left before rooming or treatment.
+
+    A visit's arrival is its first 'arrived' event (at that event's site). It
+    counts as roomed (treated) when it has a 'roomed' ('treated') event at or
+    after the arrival; earlier stamps are ignored, as in the length of stay.
+    Visits whose arrival lies within ``max_stay_hours`` of the last event in
+    the table are still open and left out, so a late treatment is never
+    missed. not_treated_pct = 100 * not_treated / arrivals.
+
+    The per-visit step is one partial aggregate on visit_id keeping only the
+    first arrival and the latest rooming and treatment times; the table's
+    last event time is a one-row global aggregate attached by broadcast.
+    """
+    ev = events.filter(F.col("visit_id").isNotNull() & F.col("ts").isNotNull())
+    kind = F.col("kind")
+    per_visit = ev.groupBy("visit_id").agg(
+        F.min(F.when(kind == "arrived", F.struct("ts", "hospital_id"))).alias("a"),
+        F.max(F.when(kind == "roomed", F.col("ts"))).alias("roomed"),
+        F.max(F.when(kind == "treated", F.col("ts"))).alias("treated"),
+    )
+    end = ev.agg(F.max("ts").alias("_data_end"))
+    closed = with_totals(per_visit.filter(F.col("a").isNotNull()), end).filter(
+        F.col("a.ts") + F.make_dt_interval(F.lit(0), F.lit(max_stay_hours)) <= F.col("_data_end")
+    )
+    arrival = F.col("a.ts")
+    monthly = closed.groupBy(
+        F.col("a.hospital_id").alias("hospital_id"), F.year(arrival).alias("year"), F.month(arrival).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count(F.when(F.coalesce(F.col("roomed") < arrival, F.lit(True)), 1)).alias("not_roomed"),
+        F.count(F.when(F.coalesce(F.col("treated") < arrival, F.lit(True)), 1)).alias("not_treated"),
+    )
+    return monthly.select(
+        "hospital_id",
+        F.col("year").cast("int").alias("year"),
+        F.col("month").cast("int").alias("month"),
+        F.col("arrivals").cast("bigint").alias("arrivals"),
+        F.col("not_roomed").cast("bigint").alias("not_roomed"),
+        F.col("not_treated").cast("bigint").alias("not_treated"),
+        (F.lit(100.0) * F.col("not_treated") / F.col("arrivals")).alias("not_treated_pct"),
+    )

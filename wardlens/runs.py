@@ -227,6 +227,10 @@ def hourly_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
     return flow.hourly_occupancy(_tables(spark, base_dir).flow_events)
 
 
+def left_without_treatment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flow.left_without_treatment(_tables(spark, base_dir).flow_events)
+
+
 # Network and site KPIs -----------------------------------------------------
 
 
