@@ -14,7 +14,7 @@ from wardlens import runs
 WRITING = {
     "visit_incremental_merge", "visit_analytics_refresh", "financial_diagnosis_refresh", "forecast_refresh",
     "visit_log_ingest", "financials_load", "flow_event_ingest", "untreated_alert", "cardiac_alert", "live_kpis",
-    "live_enrich", "live_wait_times", "live_sla_breach",
+    "live_enrich", "live_wait_times", "live_sla_breach", "live_occupancy",
 }
 # Jobs that attach a one-row global aggregate to their rows (a broadcast of exactly one row).
 ONE_ROW_ATTACH = {"network_tiers", "quality_finance_quadrant", "system_kpis", "left_without_treatment"}

@@ -400,6 +400,12 @@ def flow_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(run.sink).select(*cols)
 
 
+def live_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = _stream_run(spark, base_dir, "live_occupancy")
+    stream.flow_event_ingest(_events(spark, base_dir), run).awaitTermination()
+    return stream.live_occupancy(spark.read.parquet(run.sink))
+
+
 def untreated_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run_stream(spark, base_dir, "untreated_alert", stream.untreated_alert_stream(_events(spark, base_dir)))
 
