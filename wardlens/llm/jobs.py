@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import pii
+from wardlens.llm import mixing, pii
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,8 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.span_report(_table(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document."""
+    return mixing.mix_report(_table(spark, base_dir, "documents"))
