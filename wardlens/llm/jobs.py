@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import mixing, pii
+from wardlens.llm import language, mixing, pii
+from wardlens.llm import toxicity as tox
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,13 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from every document."""
     return mixing.mix_report(_table(spark, base_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return tox.toxicity_report(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language.language_report(_table(spark, base_dir, "documents"))
