@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import language, mixing, pii
+from wardlens.llm import exact_search, language, mixing, pii
 from wardlens.llm import toxicity as tox
 
 
@@ -30,3 +30,8 @@ def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language.language_report(_table(spark, base_dir, "documents"))
+
+
+def exact_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five largest integer inner products of every 50th embedding."""
+    return exact_search.scaled_top_scores(_table(spark, base_dir, "embeddings"))

@@ -22,7 +22,7 @@ from wardlens.llm.subwords import Settings, SubwordModel, text_words
 SAMPLE_PER_CLASS = 2500
 #: Documents from this score on are called toxic.
 THRESHOLD = 0.7
-MODEL = Settings(classes=2, telling=12, most_words=200)
+MODEL = Settings(classes=2, telling=4, rest=1.0, most_words=200)
 #: Documents scored together; bounds the memory of a task.
 BATCH = 512
 
