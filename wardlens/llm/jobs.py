@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import exact_search, language, mixing, pii
+from wardlens.llm import exact_search, language, mixing, neighbours, pii
 from wardlens.llm import toxicity as tox
 
 
@@ -35,3 +35,8 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five largest integer inner products of every 50th embedding."""
     return exact_search.scaled_top_scores(_table(spark, base_dir, "embeddings"))
+
+
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty near neighbours of every 20th embedding, by learned partitions."""
+    return neighbours.nearest_report(_table(spark, base_dir, "embeddings"))
