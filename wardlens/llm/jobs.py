@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import exact_search, language, mixing, neighbours, pii
+from wardlens.llm import bpe, exact_search, language, mixing, neighbours, pii
 from wardlens.llm import toxicity as tox
+from wardlens.llm import urls
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -40,3 +43,18 @@ def exact_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty near neighbours of every 20th embedding, by learned partitions."""
     return neighbours.nearest_report(_table(spark, base_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict of rules and path templates on every page's URL."""
+    return urls.judge_urls(_table(spark, base_dir, "pages"))
+
+
+def tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded by the multilingual byte-level vocabulary.
+
+    ``tokenizer_dir`` holds the rank file; it defaults to the environment
+    variable TOKENIZER_DIR.
+    """
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return bpe.token_report(_table(spark, base_dir, "documents"), ranks)
