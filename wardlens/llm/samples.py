@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.subwords import text_words
 
 #: Distinct words kept of one sampled text, chosen by hash; bounds what a very long text sends to the driver.
-MOST_DISTINCT = 4000
+MOST_DISTINCT = 2000
 
 
 def crc_fold(id_col: str, folds: int):
@@ -46,8 +47,11 @@ def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tup
     kinds = {f.name: f.dataType.simpleString() for f in labels.schema}
     schema = f"id {kinds['id']}, label {kinds['label']}, words array<string>, n array<int>"
     rows = docs.select("id", "text").join(F.broadcast(chosen), "id").mapInPandas(count, schema)
-    picked = rows.dropDuplicates(["id"]).collect()
-    return [(r["label"], Counter(dict(zip(r["words"], r["n"])))) for r in sorted(picked, key=lambda r: r["id"])]
+    out = [
+        (r["id"], r["label"], Counter(dict(zip(map(sys.intern, r["words"]), r["n"]))))
+        for r in rows.dropDuplicates(["id"]).toLocalIterator()
+    ]
+    return [(label, words) for _, label, words in sorted(out, key=lambda r: r[0])]
 
 
 def hash_order(word: str) -> int:

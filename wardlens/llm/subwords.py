@@ -86,10 +86,13 @@ class _Words:
     """The distinct words of the training texts, with the table rows of their n-grams side by side."""
 
     def __init__(self, names: Sequence[str], s: Settings):
-        rows, word = gram_rows(names, s.grams, s.rows)
-        order = np.argsort(word, kind="stable")
-        self.rows, self.word = rows[order], word[order]
-        self.count = np.bincount(self.word, minlength=len(names))
+        rows, count = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(names), 20_000):
+            part = names[at : at + 20_000]
+            found, word = gram_rows(part, s.grams, s.rows)
+            rows.append(found[np.argsort(word, kind="stable")].astype(np.int32))
+            count.append(np.bincount(word, minlength=len(part)))
+        self.rows, self.count = np.concatenate(rows), np.concatenate(count)
         self.start = np.concatenate([[0], np.cumsum(self.count)])
 
     def bag(self, ids: np.ndarray, weight: np.ndarray, rest: float) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +106,9 @@ class _Words:
 
     def scores(self, table: np.ndarray) -> np.ndarray:
         """Per word, how much more it speaks for class 1 than for class 0."""
-        return np.bincount(self.word, (table[:, 1] - table[:, 0])[self.rows], minlength=len(self.count)) / self.count
+        if not len(self.count):
+            return np.zeros(0)
+        return np.add.reduceat((table[:, 1] - table[:, 0])[self.rows], self.start[:-1]) / self.count
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:

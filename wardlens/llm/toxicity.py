@@ -19,7 +19,7 @@ from wardlens.llm.samples import crc_fold, sample_words
 from wardlens.llm.subwords import Settings, SubwordModel, text_words
 
 #: Labelled documents of each class that the model is trained on.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 2000
 #: Documents from this score on are called toxic.
 THRESHOLD = 0.7
 MODEL = Settings(classes=2, telling=4, rest=1.0, most_words=200)
