@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import bpe, exact_search, language, mixing, neighbours, pii
+from wardlens.llm import bpe, exact_search, jaccard_join, language, mixing, neighbours, pii
 from wardlens.llm import toxicity as tox
 from wardlens.llm import urls
 
@@ -58,3 +58,8 @@ def tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None)
     """
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return bpe.token_report(_table(spark, base_dir, "documents"), ranks)
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share most of their five-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, base_dir, "documents"))
