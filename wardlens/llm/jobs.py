@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import bpe, exact_search, jaccard_join, language, mixing, neighbours, pii
+from wardlens.llm import bpe, exact_search, jaccard_join, language, mixing, neighbours, passages, pii
 from wardlens.llm import toxicity as tox
 from wardlens.llm import urls
 
@@ -63,3 +63,8 @@ def tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None)
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of documents that share most of their five-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that occur more than once in the corpus."""
+    return passages.passage_report(_table(spark, base_dir, "documents"))
