@@ -168,13 +168,17 @@ def find_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def mask_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents with personal data replaced by placeholders; all columns stay."""
+    """The documents with personal data replaced by placeholders; all columns stay.
+
+    ``n_chars``, if there is one, follows the text.
+    """
 
     @F.udf("string", useArrow=True)
     def masked(text):
         return mask(text)
 
-    return docs.withColumn(text_col, masked(F.col(text_col)))
+    out = docs.withColumn(text_col, masked(F.col(text_col)))
+    return out.withColumn("n_chars", F.char_length(text_col).cast("long")) if "n_chars" in docs.columns else out
 
 
 def joined_spans(spans: Column) -> Column:

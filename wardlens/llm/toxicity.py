@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,8 +75,10 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = train(docs, labels)
 
-    @F.udf("boolean", useArrow=True)
-    def clean(text):
-        return bool(model.probabilities([text_words(text)])[0, 1] < THRESHOLD)
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        parts = [texts.iloc[at : at + BATCH] for at in range(0, len(texts), BATCH)]
+        scores = [model.probabilities([text_words(t) for t in part])[:, 1] for part in parts]
+        return pd.Series(np.concatenate([*scores, np.zeros(0)]) < THRESHOLD)
 
     return docs.filter(clean("text"))
