@@ -62,6 +62,8 @@ def search_cells(
     left = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(5)), F.lit(blocks)).cast("int"))
 
+    right = right.toDF(*right.columns)  # both sides may stem from one table
+
     def run(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
         if ours.empty or theirs.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
