@@ -1,4 +1,4 @@
-"""Incremental visit merge: commit sizing, stop and resume, replay of a batch."""
+"""Incremental visit merge: late loads of a day, stop and resume, replay of a batch."""
 
 import datetime as dt
 
@@ -47,20 +47,26 @@ def _expected(log):
     return {k: r.loaded_at for k, r in rows.items()}
 
 
-def test_commit_groups_grow_with_the_target():
-    batches = [(i, i + 1, 10) for i in range(16)]
-    groups = merge.commit_groups(batches, target_rows=0, min_rows=10, growth=1.0)
-    assert [len(g) for g in groups] == [1, 1, 2, 4, 8]
-    assert [b for g in groups for b in g] == batches
-    # A floor above the whole log keeps it in one commit; growth 0 with floor 1 commits batch by batch.
-    assert len(merge.commit_groups(batches, 0, 10_000, 1.0)) == 1
-    assert len(merge.commit_groups(batches, 0, 1, 0.0)) == 16
-    assert merge.commit_groups([], 0, 1, 1.0) == []
+def test_later_loads_of_a_day_already_merged(spark, tmp_path):
+    """A run at noon, then more loads of the same day: a new visit and a correction."""
+    log, target = _log(spark), str(tmp_path / "t")
+    noon = log.filter(F.col("loaded_at") < F.lit(dt.datetime(2024, 1, 2, 9)))
+    merge.visit_incremental_merge(spark, noon, target)
+    got = _latest(merge.visit_incremental_merge(spark, log, target))
+    assert {k: v[1] for k, v in got.items()} == _expected(log) and got[4][0] == 41.0
+
+
+def test_rows_loaded_at_the_last_merged_time(spark, tmp_path):
+    """A visit that carries the very loaded_at at which the last run stopped is still merged."""
+    log, target = _log(spark), str(tmp_path / "t")
+    merge.visit_incremental_merge(spark, log.filter("visit_id = 1"), target)
+    merge.visit_incremental_merge(spark, log.filter("visit_id in (1, 4)"), target)
+    assert set(_latest(merge.visit_incremental_merge(spark, log.filter("visit_id in (1, 4)"), target))) == {1, 4}
 
 
 def test_merge_keeps_latest_row_per_visit(spark, tmp_path):
     log = _log(spark)
-    out = merge.visit_incremental_merge(spark, log, str(tmp_path / "t"), min_rows=1, growth=0.0)
+    out = merge.visit_incremental_merge(spark, log, str(tmp_path / "t"), commit_batches=1)
     assert out.columns == VISIT_COLUMNS
     got = _latest(out)
     assert {k: v[1] for k, v in got.items()} == _expected(log)
@@ -71,22 +77,22 @@ def test_merge_keeps_latest_row_per_visit(spark, tmp_path):
 
 def test_stop_and_resume_gives_the_same_table(spark, tmp_path):
     log = _log(spark)
-    whole = _latest(merge.visit_incremental_merge(spark, log, str(tmp_path / "whole"), min_rows=1, growth=0.0))
+    whole = _latest(merge.visit_incremental_merge(spark, log, str(tmp_path / "whole"), commit_batches=1))
     target = str(tmp_path / "stopped")
-    merge.visit_incremental_merge(spark, log, target, min_rows=1, growth=0.0, max_commits=2)
+    merge.visit_incremental_merge(spark, log, target, commit_batches=1, max_commits=2)
     head = merge.last_commit(spark, target)
-    assert head.version == 2 and head.batch_end == dt.datetime(2024, 1, 3)
-    resumed = merge.visit_incremental_merge(spark, log, target, min_rows=1, growth=0.0)
+    assert head.version == 2 and head.loaded_to == dt.datetime(2024, 1, 2, 10)
+    resumed = merge.visit_incremental_merge(spark, log, target, commit_batches=1)
     assert {k: v[1] for k, v in _latest(resumed).items()} == {k: v[1] for k, v in whole.items()}
     assert merge.last_commit(spark, target).version == 4
     # Nothing is pending after a full run: a second run adds no commit.
-    merge.visit_incremental_merge(spark, log, target, min_rows=1, growth=0.0)
+    merge.visit_incremental_merge(spark, log, target, commit_batches=1)
     assert merge.last_commit(spark, target).version == 4
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     log = _log(spark)
-    target = merge.visit_incremental_merge(spark, log, str(tmp_path / "t"), min_rows=1, growth=0.0)
+    target = merge.visit_incremental_merge(spark, log, str(tmp_path / "t"), commit_batches=1)
     day2 = log.filter(F.to_date("loaded_at") == F.lit("2024-01-02"))
     replayed = merge.merge_batch(target, day2)
     assert {k: v[1] for k, v in _latest(replayed).items()} == {k: v[1] for k, v in _latest(target).items()}

@@ -40,7 +40,7 @@ def _brute(rows, max_stay=24):
             continue
         arr, hid = v["a"]
         bound = arr + max_stay * H
-        leave = min(v["d"], bound) if v["d"] is not None and v["d"] >= arr else bound
+        leave = v["d"] if v["d"] is not None and v["d"] >= arr else bound
         stays.append((hid, arr, leave))
     out = set()
     for hid in {s[0] for s in stays}:
@@ -73,7 +73,7 @@ def test_occupancy_edge_cases(spark):
         (5, 3, 1, "arrived", t(2025, 5, 1, 11, 15)),
         (6, 3, 1, "discharged", t(2025, 5, 1, 9, 0)),      # discharge stamped before arrival is ignored
         (7, 4, 2, "arrived", t(2025, 5, 1, 23, 50)),
-        (8, 4, 2, "discharged", t(2025, 5, 3, 8, 0)),      # past the 24-hour bound: capped
+        (8, 4, 2, "discharged", t(2025, 5, 3, 8, 0)),      # a stay of 32 hours
         (9, 5, 2, "discharged", t(2025, 5, 1, 8, 0)),      # no arrival event: not counted
         (10, None, 2, "arrived", t(2025, 5, 1, 8, 0)),     # no visit id: not counted
         (11, 6, 2, "arrived", None),                       # no event time
@@ -86,7 +86,8 @@ def test_occupancy_edge_cases(spark):
     assert by[(1, t(2025, 5, 1, 12))] == (0, 1, 2)
     assert by[(1, t(2025, 5, 2, 10))] == (0, 1, 1)
     assert by[(1, t(2025, 5, 2, 11))] == (0, 1, 0)
-    assert by[(2, t(2025, 5, 2, 23))] == (0, 1, 0)
+    assert by[(2, t(2025, 5, 3, 7))] == (0, 0, 1)
+    assert by[(2, t(2025, 5, 3, 8))] == (0, 1, 0)
     assert min(h for s, h in by if s == 2) == t(2025, 5, 1, 23)
 
 

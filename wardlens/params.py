@@ -23,8 +23,8 @@ DELAY_LIMIT_MINUTES = 60
 FOUR_HOUR_LIMIT_MINUTES = 240
 FOUR_HOUR_TARGET_PCT = 95.0
 
-# Hourly occupancy: a visit with no discharge event (or one past this) counts
-# as present for this many hours after its arrival, the span of one visit.
+# Hourly occupancy: a visit with no discharge event counts as present for this
+# many hours after its arrival. A known discharge always ends the stay.
 OCCUPANCY_MAX_STAY_HOURS = 24
 
 # Breach streaks: a site-day is over when more than this share (percent) of
@@ -55,9 +55,8 @@ ALERT_RULES = (
     ("mortality_rate", "above", 0.05),
 )
 
-# Approximate distinct patients: groups whose sketch estimate is below this
-# are counted exactly, since register collisions weigh heavily in small groups.
-DISTINCT_EXACT_BELOW = 1000
+# Approximate distinct patients: a sketch has 2 to this power registers.
+DISTINCT_SKETCH_BITS = 14
 
 DEVIATION_THRESHOLD_PCT = 20.0
 HIGH_RISK_AUDIT_SIZE = 20
@@ -73,12 +72,10 @@ VISIT_BUCKETS = None
 # Independent outputs of one refresh job written at the same time.
 CONCURRENT_WRITES = 4
 
-# Incremental merge of the visit log: batch width, and how many batch rows a
-# commit gathers: at least MERGE_MIN_COMMIT_ROWS, and at least
-# MERGE_COMMIT_GROWTH times the rows already in the target.
+# Incremental merge of the visit log: width of a load batch, and how many
+# batches one commit merges.
 MERGE_BATCH_WIDTH = "1 day"
-MERGE_MIN_COMMIT_ROWS = 1_000_000
-MERGE_COMMIT_GROWTH = 1.0
+MERGE_COMMIT_BATCHES = 100
 
 # Live alerts.
 UNTREATED_LIMIT_MINUTES = 45

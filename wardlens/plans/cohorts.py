@@ -26,9 +26,9 @@ def _readmission_days(visits: DataFrame, days: int) -> DataFrame:
     )
     by_day = Window.partitionBy("patient_id").orderBy("day")
     daily = daily.withColumn("day_last", F.max("last").over(by_day.rangeBetween(0, 0))).withColumn(
-        "next_day", F.min("day").over(by_day.rangeBetween(1, Window.unboundedFollowing))
+        "next_day", F.min("day").over(by_day.rangeBetween(1, days))
     )
-    readmitted = (F.col("last") == F.col("day_last")) & (F.col("next_day") - F.col("day") <= days)
+    readmitted = (F.col("last") == F.col("day_last")) & F.col("next_day").isNotNull()
     return daily.select("patient_id", "day", "hospital_id", "n", F.when(readmitted, 1).otherwise(0).alias("readmitted"))
 
 

@@ -291,9 +291,9 @@ def hourly_occupancy(events: DataFrame, max_stay_hours: int = params.OCCUPANCY_M
     """Per site and UTC hour: arrivals, departures and patients present at the hour's end.
 
     A visit is present from its first 'arrived' event (at that event's site)
-    until it leaves: its first 'discharged' event at or after the arrival,
-    but at most ``max_stay_hours`` after the arrival; a visit never
-    discharged leaves at that bound, so open visits do not pile up. It is
+    until it leaves at its 'discharged' event, however late. A visit never
+    discharged leaves ``max_stay_hours`` after its arrival, so open visits do
+    not pile up. It is
     present at instant t when arrival < t <= leave. Visits without an arrival
     event are not counted.
 
@@ -312,7 +312,7 @@ def hourly_occupancy(events: DataFrame, max_stay_hours: int = params.OCCUPANCY_M
     )
     arrival = F.col("a.ts")
     bound = arrival + F.make_dt_interval(F.lit(0), F.lit(max_stay_hours))
-    leave = F.when(F.col("discharged") >= arrival, F.least("discharged", bound)).otherwise(bound)
+    leave = F.when(F.col("discharged") >= arrival, F.col("discharged")).otherwise(bound)
     stays = per_visit.filter(F.col("a").isNotNull()).select(
         F.col("a.hospital_id").alias("hospital_id"),
         F.date_trunc("hour", arrival).alias("arrival_hour"),

@@ -9,18 +9,14 @@ commit with the same result as one at a time, and merging a batch twice
 changes nothing (replays are idempotent).
 
 Storage is plain parquet: each commit writes a new version folder, then
-appends one row (version, folder, end of the last merged batch) to the
-``_commits`` log. A run resumes after the last logged batch end; a version
-folder written without its log row (a stop between the two writes) is simply
-written again. Version folders superseded within the same run are removed.
-
-A commit rewrites the whole target, so commits are sized by rows rather than
-by a fixed number of batches: each gathers consecutive pending batches until
-they hold at least ``min_rows`` rows and at least ``growth`` times the rows
-already in the target. A backfill of many batches then costs a number of
-commits logarithmic in its size (total rows written stay within a small
-multiple of the log), while a daily run with one small pending batch still
-commits it alone.
+appends one row (version, folder, greatest loaded_at merged) to the ``_commits``
+log. A run resumes at that loaded_at, itself included, so visits that reach the
+log later on a day already begun are merged by the next run. A version folder
+written without its log row (a stop between the two writes) is simply written
+again. Version folders superseded within the same run are removed.
+
+A commit rewrites the whole target and merges ``commit_batches`` consecutive
+batches, so a backfill takes one rewrite per so many days and a daily run one.
 """
 
 from __future__ import annotations
@@ -38,7 +34,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
         T.StructField("path", T.StringType()),
-        T.StructField("batch_end", T.TimestampType()),
+        T.StructField("loaded_to", T.TimestampType()),
         T.StructField("batches", T.IntegerType()),
     ]
 )
@@ -76,36 +72,21 @@ def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_rows(rows, "visit_id", "loaded_at")
 
 
-def pending_batches(visits: DataFrame, after: dt.datetime | None, width: str) -> list[tuple]:
-    """(start, end, rows) of every load batch with rows after ``after``, oldest first.
-
-    One row per batch (a day by default) reaches the driver: the batch
-    boundaries and row counts, never the rows themselves.
-    """
-    v = visits if after is None else visits.filter(F.col("loaded_at") >= F.lit(after))
-    b = v.groupBy(F.window("loaded_at", width).alias("w")).agg(F.count(F.lit(1)).alias("rows"))
-    return [(r.w.start, r.w.end, r.rows) for r in b.orderBy("w.start").collect()]
+def pending_rows(visits: DataFrame, target: DataFrame | None, loaded_to: dt.datetime | None) -> DataFrame:
+    """Rows not merged yet: loaded after ``loaded_to``, or at that very time and not in the target."""
+    if target is None:
+        return visits
+    edge = F.col("loaded_at") == F.lit(loaded_to)
+    known = target.filter(edge).select("visit_id")
+    late = visits.filter(edge).join(known, "visit_id", "left_anti").select(*visits.columns)
+    return visits.filter(F.col("loaded_at") > F.lit(loaded_to)).unionByName(late)
 
 
-def commit_groups(batches: list[tuple], target_rows: int, min_rows: int, growth: float) -> list[list[tuple]]:
-    """Cut the pending batches into commits of at least max(min_rows, growth * target rows).
-
-    The target is assumed to grow by every row merged (an upper bound, as
-    replaced rows do not add to it); the last group may be smaller.
-    """
-    groups: list[list[tuple]] = []
-    group: list[tuple] = []
-    rows = 0
-    for b in batches:
-        group.append(b)
-        rows += b[2]
-        if rows >= max(min_rows, growth * target_rows):
-            groups.append(group)
-            target_rows += rows
-            group, rows = [], 0
-    if group:
-        groups.append(group)
-    return groups
+def batch_bounds(rows: DataFrame, width: str) -> list[tuple]:
+    """(first, last) loaded_at of every load batch, oldest first: one line per batch reaches the driver."""
+    b = rows.groupBy(F.window("loaded_at", width).alias("w"))
+    b = b.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    return [(r["first"], r["last"]) for r in b.orderBy("w.start").collect()]
 
 
 def visit_incremental_merge(
@@ -113,8 +94,7 @@ def visit_incremental_merge(
     visits: DataFrame,
     target_dir: str,
     width: str = params.MERGE_BATCH_WIDTH,
-    min_rows: int = params.MERGE_MIN_COMMIT_ROWS,
-    growth: float = params.MERGE_COMMIT_GROWTH,
+    commit_batches: int = params.MERGE_COMMIT_BATCHES,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Merge every pending load batch into the target, commit by commit; return the target.
@@ -124,27 +104,23 @@ def visit_incremental_merge(
     head = last_commit(spark, target_dir)
     version = head.version if head else 0
     current_path = head.path if head else None
-    batches = pending_batches(visits, head.batch_end if head else None, width)
-    # Row count of a parquet folder comes from the file footers, not a scan.
-    target_rows = spark.read.parquet(current_path).count() if current_path else 0
+    pending = pending_rows(visits, spark.read.parquet(current_path) if head else None, head.loaded_to if head else None)
+    batches = batch_bounds(pending, width)
+    groups = [batches[i : i + commit_batches] for i in range(0, len(batches), commit_batches)]
     made_here: list[str] = []
-    commits = 0
-    for group in commit_groups(batches, target_rows, min_rows, growth):
-        if max_commits is not None and commits >= max_commits:
-            break
-        start, end = group[0][0], group[-1][1]
-        batch = visits.filter((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+    for group in groups[:max_commits]:
+        first, last = group[0][0], group[-1][1]
+        batch = visits.filter(F.col("loaded_at").between(F.lit(first), F.lit(last)))
         target = spark.read.parquet(current_path) if current_path else None
         version += 1
         path = f"{target_dir}/v{version:06d}"
         merge_batch(target, batch).write.mode("overwrite").parquet(path)
-        commit = spark.createDataFrame([(version, path, end, len(group))], COMMIT_SCHEMA)
+        commit = spark.createDataFrame([(version, path, last, len(group))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{target_dir}/_commits")
         if current_path in made_here:
             _remove(spark, current_path)
         made_here.append(path)
         current_path = path
-        commits += 1
     if current_path is None:
         return spark.createDataFrame([], visits.select(*VISIT_COLUMNS).schema)
     return spark.read.parquet(current_path).select(*VISIT_COLUMNS)

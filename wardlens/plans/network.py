@@ -232,38 +232,19 @@ def hospital_month_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-def distinct_patients_approx(
-    visits: DataFrame, rsd: float = 0.01, exact_below: int = params.DISTINCT_EXACT_BELOW
-) -> DataFrame:
+def distinct_patients_approx(visits: DataFrame, precision: int = params.DISTINCT_SKETCH_BITS) -> DataFrame:
     """Visits (exact) and approximate distinct patients per site and month.
 
-    Every group gets a HyperLogLog++ sketch (fixed size per group, merged map
-    side, so a hot site costs no more than a quiet one). In a small group a
-    single register collision is already a large share of the count, so groups
-    whose estimate is under ``exact_below`` are counted exactly instead: their
-    (group, patient) pairs are de-duplicated map side and number at most
-    ``exact_below`` per group, so that refinement stays small however large
-    the visit log grows. Both branches read the same current-visit shuffle
-    (Spark reuses the exchange by visit_id).
+    Every group has one HyperLogLog sketch of fixed size, merged map side, so a
+    hot site costs no more than a quiet one. With 2^14 registers the error is
+    below one percent in large groups; small groups are nearly exact.
     """
-    keys = ["hospital_id", "year", "month"]
     cur = current_visits(visits).select(
         "hospital_id", F.year("arrival_ts").alias("year"), F.month("arrival_ts").alias("month"), "patient_id"
     )
-    sketch = cur.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.approx_count_distinct("patient_id", rsd).alias("estimate"),
-    )
-    small = sketch.filter(F.col("estimate") < exact_below).select(*keys)
-    exact = (
-        cur.filter(F.col("patient_id").isNotNull())
-        .join(small, keys, "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, keys, "left").select(
-        *keys, "visits", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("patients")
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", F.lit(precision)))
+    return cur.groupBy("hospital_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("visits"), F.coalesce(sketch, F.lit(0)).cast("bigint").alias("patients")
     )
 
 

@@ -1,5 +1,5 @@
 -- Per site and UTC hour: arrivals, departures, and visits present at the hour's end
--- (arrival < t <= leave, leave = first discharge at or after arrival, at most 24 hours on).
+-- (arrival < t <= leave, leave = discharge, or 24 hours after the arrival without one).
 WITH per_visit AS (
   SELECT visit_id,
     MIN(ts) FILTER (WHERE kind = 'arrived') AS arrived,
@@ -8,7 +8,7 @@ WITH per_visit AS (
   FROM flow_events WHERE visit_id IS NOT NULL GROUP BY visit_id
 ), stays AS (
   SELECT hospital_id, arrived,
-    CASE WHEN discharged >= arrived THEN least(discharged, arrived + INTERVAL 24 HOUR)
+    CASE WHEN discharged >= arrived THEN discharged
          ELSE arrived + INTERVAL 24 HOUR END AS leave
   FROM per_visit WHERE arrived IS NOT NULL
 ), bounds AS (

@@ -7,24 +7,32 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+#: Setting that names the work folder, if it is not that of ``spark.checkpoint.dir``.
+WORK_DIR = "spark.wardlens.workDir"
+
+
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardlens", extra: dict | None = None
+    master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "wardlens", extra: dict | None = None
 ) -> SparkSession:
     """A session with the settings the jobs assume (UTC, AQE on, UI off).
 
+    The number of shuffle partitions is left to the cluster's settings unless
+    it is given.
+
     ``extra`` settings are applied last and override these. Stream state
     stays in Spark's default state store, which is fastest while the state
     (bounded by the watermark and the visit span) fits in executor memory;
     for larger state pass the RocksDB provider in ``extra``.
     """
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     b = SparkSession.builder.master(master).appName(app)
     for k, v in conf.items():
@@ -41,26 +49,19 @@ def use_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, stream checkpoints and lineage cuts.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only a local session without that setting gets a
-    fresh temporary folder of its own.
+    It is the folder named by ``spark.wardlens.workDir``, else by
+    ``spark.checkpoint.dir``, unchanged, so a later session with the same
+    setting finds what an earlier one wrote. On a cluster every executor must
+    reach it. Only a local session without either setting gets a temporary
+    folder of its own. Sets the session's checkpoint folder where none is set.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
-        else:
+    root = spark.conf.get(WORK_DIR, None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = sc.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="wardlens-")
+        spark.conf.set(WORK_DIR, root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the work root for one run of one job."""
-    import uuid
-
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
