@@ -17,7 +17,10 @@ WRITING = {
     "live_enrich", "live_wait_times", "live_sla_breach", "live_occupancy",
 }
 # Jobs that attach a one-row global aggregate to their rows (a broadcast of exactly one row).
-ONE_ROW_ATTACH = {"network_tiers", "quality_finance_quadrant", "system_kpis", "left_without_treatment"}
+ONE_ROW_ATTACH = {
+    "network_tiers", "quality_finance_quadrant", "system_kpis", "left_without_treatment",
+    "visit_share", "volume_vs_breach", "deviation_from_network",
+}
 # Jobs whose output is the whole cleansed visit row.
 ALL_VISIT_COLUMNS = {"clean_visits"}
 
@@ -63,6 +66,12 @@ def test_visit_scans_read_only_needed_columns(spark, name):
         assert len(fields) < 17, f"{name} reads every visit column"
 
 
+@pytest.mark.parametrize("name", ["visit_share", "volume_vs_breach", "deviation_from_network"])
+def test_sites_are_not_gathered_in_one_task(spark, name):
+    """A window without partition keys would bring every site to one task."""
+    assert "windowspecdefinition(specifiedwindowframe" not in _plan(spark, name)
+
+
 def test_filters_reach_the_scan(spark):
     occupancy = _scans(_plan(spark, "hourly_occupancy"), "flow_events")
     assert occupancy and all("IsNotNull(visit_id)" in pushed for _, pushed in occupancy)

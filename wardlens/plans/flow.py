@@ -185,20 +185,14 @@ def volume_vs_breach(
     """Per site, volume and wait-breach rate as multiples of a reference site's.
 
     The reference defaults to the site with fewest visits (lowest id on ties).
-    It is picked by a window over the per-site rows, which number one per
-    site, after the visit log has been reduced by the aggregate.
+    It is one row, picked by an aggregate over the sites and attached to all.
     """
     sites = clean_current_visits(visits).groupBy("hospital_id").agg(
         F.count(F.lit(1)).alias("visits"), breach_pct("wait_time_minutes", wait_limit).alias("wait_breach_pct")
     )
-    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    if reference_site is None:
-        ref = F.min(F.struct("visits", "hospital_id", "wait_breach_pct")).over(everything)
-    else:
-        ref = F.max(
-            F.when(F.col("hospital_id") == reference_site, F.struct("visits", "hospital_id", "wait_breach_pct"))
-        ).over(everything)
-    sites = sites.withColumn("_ref", ref)
+    site = F.struct("visits", "hospital_id", "wait_breach_pct")
+    chosen = F.min(site) if reference_site is None else F.max(F.when(F.col("hospital_id") == reference_site, site))
+    sites = with_totals(sites, sites.agg(chosen.alias("_ref")))
     return sites.select(
         "hospital_id",
         "visits",

@@ -54,13 +54,13 @@ def system_kpis(visits: DataFrame, financials: DataFrame) -> DataFrame:
 def visit_share(visits: DataFrame) -> DataFrame:
     """Each site's share of all current visits, with the largest and smallest shares."""
     sites = current_visits(visits).groupBy("hospital_id").agg(F.count(F.lit(1)).alias("visits"))
-    sites = sites.withColumn("share", F.col("visits") / F.sum("visits").over(_all_rows()))
-    return sites.select(
+    totals = sites.agg(F.sum("visits").alias("_all"), F.max("visits").alias("_most"), F.min("visits").alias("_least"))
+    return with_totals(sites, totals).select(
         "hospital_id",
         "visits",
-        "share",
-        F.max("share").over(_all_rows()).alias("max_share"),
-        F.min("share").over(_all_rows()).alias("min_share"),
+        (F.col("visits") / F.col("_all")).alias("share"),
+        (F.col("_most") / F.col("_all")).alias("max_share"),
+        (F.col("_least") / F.col("_all")).alias("min_share"),
     )
 
 
@@ -102,21 +102,18 @@ def deviation_from_network(visits: DataFrame, threshold_pct: float = params.DEVI
     for name, col in _DEVIATION_METRICS.items():
         aggs += [F.sum(col).alias(f"s_{name}"), F.count(col).alias(f"n_{name}")]
     sites = cur.groupBy("hospital_id").agg(*aggs)
+    whole = sites.agg(*[F.sum(f"{k}_{name}").alias(f"all_{k}_{name}") for name in _DEVIATION_METRICS for k in "sn"])
     rows = F.array(
         *[
             F.struct(
                 F.lit(name).alias("metric"),
-                F.col(f"s_{name}").alias("s"),
-                F.col(f"n_{name}").alias("n"),
+                safe_div(F.col(f"s_{name}"), F.col(f"n_{name}")).alias("value"),
+                safe_div(F.col(f"all_s_{name}"), F.col(f"all_n_{name}")).alias("network_value"),
             )
             for name in _DEVIATION_METRICS
         ]
     )
-    long = sites.select("hospital_id", F.explode(rows).alias("r")).select("hospital_id", "r.*")
-    by_metric = Window.partitionBy("metric")
-    long = long.withColumn("value", safe_div(F.col("s"), F.col("n"))).withColumn(
-        "network_value", safe_div(F.sum("s").over(by_metric), F.sum("n").over(by_metric))
-    )
+    long = with_totals(sites, whole).select("hospital_id", F.explode(rows).alias("r")).select("hospital_id", "r.*")
     dev = safe_div(F.lit(100.0) * (F.col("value") - F.col("network_value")), F.col("network_value"))
     return long.select(
         "hospital_id",
