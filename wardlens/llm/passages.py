@@ -15,7 +15,7 @@ gets a passage at most once from each block of documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.packing import gather, pack, starts, unpack
-from wardlens.llm.words import WORD_PATTERN
+from wardlens.llm.words import WORD_PATTERN, word_hashes
 
 WINDOW_WORDS = 35
 #: Words of the n-grams among which the minimiser is chosen.
 GRAM_WORDS = 3
 #: Words of the documents that a task deals out together.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_OTHER_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 _SPLIT = re.compile(WORD_PATTERN).findall
 
 
-class WordHashes:
-    """64-bit hashes of words, the same in every process; remembers those met."""
-
-    def __init__(self, seed: int = 0):
-        self.start, self.known = 0xCBF29CE484222325 ^ seed, {}
-
-    def __call__(self, words: Sequence[str]) -> np.ndarray:
-        if len(self.known) > 1_000_000:  # bounds the memory of a long task
-            self.known = {}
-        known = self.known
-        return np.fromiter((known.get(w) or self._learn(w) for w in words), np.uint64, len(words))
-
-    def _learn(self, word: str) -> int:
-        code = self.start
-        for b in word.encode():
-            code = ((code ^ b) * 0x100000001B3) & 0xFFFFFFFFFFFFFFFF
-        self.known[word] = code or 1
-        return code or 1
-
-
 def run_hashes(words: np.ndarray, n: int, factor: np.uint64 = _FACTOR) -> np.ndarray:
     """Hash of each run of n words, built from runs of half the length."""
     if n == 1:
@@ -125,13 +106,13 @@ def _deal_stretches(docs: DataFrame, deals: int) -> DataFrame:
             yield row(int(deal[part[0]]), ids[part], first[part], windows[part], count[part] > 1, [texts[i] for i in part])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, found, room = WordHashes(), [], BLOCK_WORDS
+        found, room = [], BLOCK_WORDS
         for b in batches:
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
                 words = _SPLIT(text.as_py() or "")
                 if len(words) < WINDOW_WORDS:
                     continue
-                first, windows, code = stretches(hashes(words))
+                first, windows, code = stretches(word_hashes(words))
                 texts = [" ".join(words[a : a + n + WINDOW_WORDS - 1]) for a, n in zip(first.tolist(), windows.tolist())]
                 found.append((np.full(len(first), doc_id), first, windows, code, texts))
                 room -= len(words)
@@ -145,12 +126,13 @@ def _deal_stretches(docs: DataFrame, deals: int) -> DataFrame:
     return docs.mapInArrow(run, schema).repartition(deals, "deal")
 
 
-def _window_hashes(data: bytes, hashes: Sequence[WordHashes], windows: np.ndarray) -> list[np.ndarray]:
+def _window_hashes(data: bytes, windows: np.ndarray) -> list[np.ndarray]:
     """Two independent hashes of each window of a row's stretches."""
     text = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
     words = text.decode().replace("\n", " ").split(" ")
     at = starts(windows + WINDOW_WORDS - 1)[:-1]
-    return [gather(run_hashes(h(words), WINDOW_WORDS), at, windows) for h in hashes]
+    code = word_hashes(words)
+    return [gather(run_hashes(code, WINDOW_WORDS, factor), at, windows) for factor in (_FACTOR, _OTHER_FACTOR)]
 
 
 def _count_windows(dealt: DataFrame) -> DataFrame:
@@ -162,28 +144,29 @@ def _count_windows(dealt: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(ids), pa.array(first), pa.array(end)], names=["id", "first", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes(), WordHashes(0x5BD1E995)
         kept = []
         for b in batches:
-            for r in b.to_pylist():
+            for r in (b.slice(i, 1).to_pylist()[0] for i in range(b.num_rows)):
                 ids, first, windows = unpack(r["ids"]) + r["low"], unpack(r["first"]), unpack(r["windows"])
                 if r["words"] is None:
                     yield from ranges(ids, first, first + windows)
                     continue
                 place = gather(np.arange(windows.max() + 1), np.zeros_like(windows), windows)
-                where = np.repeat(ids, windows), np.repeat(first, windows) + place, np.repeat(unpack(r["twice"]) > 0, windows)
-                kept.append((*_window_hashes(r["words"], hashes, windows), *where))
+                where = np.repeat(ids, windows), (np.repeat(first, windows) + place).astype(np.int32), np.repeat(unpack(r["twice"]) > 0, windows)
+                kept.append((*_window_hashes(r["words"], windows), *where))
         if not kept:
             return
-        one, two, ids, first, twice = (np.concatenate(x) for x in zip(*kept))
+        columns = list(zip(*kept))
         kept.clear()
+        one, two, ids, first, twice = (np.concatenate(columns.pop(0)) for _ in range(5))
         order = np.argsort(one, kind="stable")
         near = np.diff(one[order]) == 0
         again = order[np.append(near, False) | np.append(False, near)]  # the second hash tells chance hits apart
         again = again[np.lexsort((two[again], one[again]))]
         near = (np.diff(one[again]) == 0) & (np.diff(two[again]) == 0)
         twice[again[np.append(near, False) | np.append(False, near)]] = True
-        yield from ranges(ids[twice], first[twice], first[twice] + 1)
+        first = first[twice].astype(np.int64)
+        yield from ranges(ids[twice], first, first + 1)
 
     return dealt.mapInArrow(run, "id long, first long, end long")
 

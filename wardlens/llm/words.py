@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 #: A word is a run of characters other than the ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -11,6 +15,11 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def word_hashes(words: Sequence[str]) -> np.ndarray:
+    """64-bit hashes of words, the same in every process."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, _UPPER, _UPPER.lower())
