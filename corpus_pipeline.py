@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, base_dir) and returns a table, which is written
 and read back as the next stage's documents. All but the last keep the
-columns of the documents table.
+columns of the documents table. ``work_root`` makes sure that there is a folder
+for the operators' checkpoints.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    work_root(spark)
     return jaccard_join.without_near_duplicates(docs)
 
 
@@ -34,6 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
+    work_root(spark)
     return mixing.mixed_documents(docs)
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.llm import bpe, exact_search, jaccard_join, language, mixing, neighbours, passages, pii
 from wardlens.llm import toxicity as tox
 from wardlens.llm import urls
+from wardlens.session import work_root
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    work_root(spark)  # the operators keep intermediate tables in the checkpoint folder
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
