@@ -28,10 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.packing import gather, pack, pack_texts, starts, unpack, unpack_texts
+
 #: Split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after which a block is closed.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 15_000_000
 #: A word with more than this share of a block's positions is dealt by block.
 FREQUENT_SHARE = 1 / 500
 
@@ -42,29 +44,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Small whole numbers as compressed bytes: first all low bytes, then the next ones."""
-    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def unpack(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = pa.decompress(data[8:], decompressed_size=4 * n, codec="zstd", asbytes=True)
-    return np.frombuffer(planes, np.uint8).reshape(4, n).T.copy().view("<u4").ravel().astype(np.int64)
-
-
-def starts(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of the given lengths begin when laid end to end; one more entry for the end."""
-    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-
-
-def gather(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The runs ``values[first : first + length]`` end to end."""
-    at = np.repeat(first - starts(length)[:-1], length)
-    return values[at + np.arange(len(at))]
-
-
 class _Block:
     """Documents of one task whose words are listed together."""
 
@@ -93,25 +72,27 @@ class _Block:
         first = starts(count)
         step = np.diff(place, prepend=0)
         step[first[:-1]] = place[first[:-1]]
-        deal = np.fromiter((zlib.crc32(w.encode()) for w in self.words), np.int64, len(count))
-        deal += np.where(count > FREQUENT_SHARE * len(codes), zlib.crc32(home.encode()), 0)
+        names = sorted(self.words)
+        number = np.fromiter((self.words[w] for w in names), np.int64, len(names))
+        deal = np.fromiter((zlib.crc32(w.encode()) for w in names), np.int64, len(names))
+        deal += np.where(count[number] > FREQUENT_SHARE * len(codes), zlib.crc32(home.encode()), 0)
         deal %= deals
-        names = pa.array(self.words, pa.string())
         order = np.argsort(deal, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(deal[order])) + 1):
+            word = number[part]
             yield {
                 "home": home,
                 "deal": int(deal[part[0]]),
-                "words": names.take(pa.array(part)).to_pylist(),
-                "counts": pack(count[part]),
-                "steps": pack(gather(step, first[part], count[part])),
+                "words": pack_texts([names[i] for i in part]),
+                "counts": pack(count[word]),
+                "steps": pack(gather(step, first[word], count[word])),
             }
 
 
 def _list_words(docs: DataFrame, deals: int) -> DataFrame:
     """Blocks of documents as rows: home (the block), deal, then words with positions, or documents."""
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"home string, deal int, docs array<{id_type}>, lengths binary, words array<string>, counts binary, steps binary"
+    schema = f"home string, deal int, docs array<{id_type}>, lengths binary, words binary, counts binary, steps binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, task, number, block = regex.compile(PATTERN).findall, TaskContext.get().partitionId(), 0, _Block()
@@ -124,7 +105,7 @@ def _list_words(docs: DataFrame, deals: int) -> DataFrame:
         for b in batches:
             kinds = kinds or pa.schema(
                 [("home", pa.string()), ("deal", pa.int32()), ("docs", pa.list_(b.schema.field(0).type)), ("lengths", pa.binary())]
-                + [("words", pa.list_(pa.string())), ("counts", pa.binary()), ("steps", pa.binary())]
+                + [("words", pa.binary()), ("counts", pa.binary()), ("steps", pa.binary())]
             )
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
                 block.add(doc_id, text.as_py(), split)
@@ -147,15 +128,15 @@ def _encode_words(listed: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         known: dict[str, list[int]] = {}
         for b in batches:
             sizes, ids = [], []
-            for words in b.column("words").to_pylist():
+            for data in b.column("words").to_pylist():
                 found = []
-                for w in words or ():
+                for w in unpack_texts(data) if data else ():
                     code = known.get(w)
                     if code is None:
                         code = known[w] = encode(w)
                     found.append(code)
-                sizes.append(pack(np.fromiter(map(len, found), np.int64, len(found))) if words else None)
-                ids.append(pack(np.array([i for code in found for i in code])) if words else None)
+                sizes.append(pack(np.fromiter(map(len, found), np.int64, len(found))) if data else None)
+                ids.append(pack(np.array([i for code in found for i in code])) if data else None)
             columns = [*(b.column(c) for c in kept), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
             yield pa.record_batch(columns, names=[*kept, "sizes", "ids"])
 
@@ -217,7 +198,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id")
     table, first = np.frombuffer(b"".join(tokens), np.uint8), starts(length)[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             lists = b.column(1).fill_null([])
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             if len(ids) and not (length[ids] > 0).all():
