@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.components import components
 from wardlens.llm.packing import pack, unpack
-from wardlens.llm.words import WORD_PATTERN
+from wardlens.llm.words import WORD_PATTERN, word_hashes
 
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
@@ -43,40 +43,27 @@ BLOCK_ROWS = 1024
 BATCH_SHINGLES = 2_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SPLIT = re.compile(WORD_PATTERN).findall
 _UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 #: Shingles are hashes of 48 bits: two of a set of 1,000 coincide once in 500 million sets.
 _BITS = np.uint64(16)
 
 
-class Shingler:
-    """Hashes the distinct word n-grams of texts; remembers the hashes of words."""
+def shingles(text: str | None) -> np.ndarray:
+    """Sorted hashes of a text's distinct word n-grams.
 
-    def __init__(self, size: int):
-        self.size, self.split, self.known = size, re.compile(WORD_PATTERN).findall, {}
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        """Sorted hashes; a text of fewer words is one n-gram, one without words has none."""
-        words = self.split(text.translate(_UPPER)) if text else []
-        if not words:
-            return np.zeros(0, np.int64)
-        if len(self.known) > 1_000_000:  # bounds the memory of a long task
-            self.known = {}
-        known = self.known
-        code = np.fromiter((known.get(w) or known.setdefault(w, _word_hash(w)) for w in words), np.uint64, len(words))
-        n = min(self.size, len(code))
-        out = np.full(len(code) - n + 1, n, np.uint64)
-        for k in range(n):
-            out = (out ^ code[k : len(code) - n + 1 + k]) * _FACTOR
-            out ^= out >> np.uint64(31)
-        return np.unique(out >> _BITS).astype(np.int64)
-
-
-def _word_hash(word: str) -> int:
-    """64 bits of a word, never 0, the same in every process."""
-    code = 0xCBF29CE484222325
-    for b in word.encode():
-        code = ((code ^ b) * 0x100000001B3) & 0xFFFFFFFFFFFFFFFF
-    return code or 1
+    A text of fewer words is one n-gram, one without words has none.
+    """
+    words = _SPLIT(text.translate(_UPPER)) if text else []
+    if not words:
+        return np.zeros(0, np.int64)
+    code = word_hashes(words)
+    n = min(SHINGLE_WORDS, len(code))
+    out = np.full(len(code) - n + 1, n, np.uint64)
+    for k in range(n):
+        out = (out ^ code[k : len(code) - n + 1 + k]) * _FACTOR
+        out ^= out >> np.uint64(31)
+    return np.unique(out >> _BITS).astype(np.int64)
 
 
 def _deal_shingles(docs: DataFrame, deals: int) -> DataFrame:
@@ -109,12 +96,12 @@ def _deal_shingles(docs: DataFrame, deals: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist([values], schema=kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, rows, ids, sets, room = Shingler(SHINGLE_WORDS), [], [], [], BATCH_SHINGLES
+        rows, ids, sets, room = [], [], [], BATCH_SHINGLES
         for b in batches:
             for row, doc_id, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2)):
                 rows.append(row)
                 ids.append(doc_id)
-                sets.append(shingle(text.as_py()))
+                sets.append(shingles(text.as_py()))
                 room -= len(sets[-1]) + 10
                 if room <= 0:
                     yield from deal_out(rows, ids, sets)
@@ -127,15 +114,18 @@ def _deal_shingles(docs: DataFrame, deals: int) -> DataFrame:
 
 
 def _count_shingles(dealt: DataFrame) -> DataFrame:
-    """Documents as they are, and of the hashes those that several sets have, with their frequency."""
-    names = ["row", "id", "size", "same", "hash", "frequency"]
+    """Documents as they are, and of the hashes those that several sets have.
+
+    ``code`` has the hash in its low 48 bits and the frequency, up to 32,767,
+    above them: sorting by it sorts rare shingles first.
+    """
+    names = ["row", "id", "size", "same", "code"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for b in batches:
             docs = b.filter(b.column("id").is_valid())
-            null = pa.nulls(docs.num_rows, pa.int64())
-            yield pa.record_batch([*(docs.column(c) for c in names[:4]), null, null], names=names)
+            yield pa.record_batch([*(docs.column(c) for c in names[:4]), pa.nulls(docs.num_rows, pa.int64())], names=names)
             for low, code, owner in zip(*(b.column(c).to_pylist() for c in ("row", "hashes", "owners"))):
                 if code is not None:
                     hashes.append(np.cumsum(unpack(code)))
@@ -145,11 +135,12 @@ def _count_shingles(dealt: DataFrame) -> DataFrame:
         code, owner = code[order], owner[order]
         count = np.diff(np.append(np.flatnonzero(np.diff(code, prepend=-1)), len(code)))
         frequency = np.repeat(count, count)
+        code = code | (np.minimum(frequency, 32_767) << 48)
         shared = np.flatnonzero(frequency > 1)
+        shared = shared[np.argsort(owner[shared], kind="stable")]
         for part in np.array_split(shared, len(shared) // 100_000 + 1):
             null = pa.nulls(len(part), pa.int64())
-            columns = [pa.array(owner[part]), null, null, null, pa.array(code[part]), pa.array(frequency[part])]
-            yield pa.record_batch(columns, names=names)
+            yield pa.record_batch([pa.array(owner[part]), null, null, null, pa.array(code[part])], names=names)
 
     return dealt.mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
@@ -161,15 +152,13 @@ def _measured(counted: DataFrame) -> DataFrame:
     says how many of them lie in the prefix. Documents whose prefix holds none
     keep no shingles.
     """
-    entry = F.when(F.col("hash").isNotNull(), F.struct("frequency", "hash"))
     whole = counted.groupBy("row").agg(
-        *[F.max(c).alias(c) for c in ("id", "size", "same")], F.array_sort(F.collect_list(entry)).alias("shared")
+        *[F.max(c).alias(c) for c in ("id", "size", "same")], F.array_sort(F.collect_list("code")).alias("shared")
     )
     own = F.col("size") - F.size("shared")
     room = F.col("size") - F.ceil(F.col("size") * THRESHOLD / 100) + 1 - own
     partnered = (F.col("row") == F.col("same")) & (F.size("shared") > 0) & (room > 0)
-    shared = F.when(partnered, F.transform("shared", lambda x: x["hash"]))
-    return whole.select("row", "id", "size", "same", shared.alias("shared"), room.cast("int").alias("room"))
+    return whole.select("row", "id", "size", "same", F.when(partnered, F.col("shared")).alias("shared"), room.cast("int").alias("room"))
 
 
 def _similar(common, one, other):
@@ -200,43 +189,40 @@ def _compare_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     return found.drop_duplicates(["a", "part"])[["a", "b"]]
 
 
-def _families(measured: DataFrame) -> DataFrame:
-    """Documents that may have a partner; those with the same size and prefix are one family.
-
-    Columns: id (the row), size, shared, prefix, and family, the least id in it.
-    """
-    rows = measured.filter("shared is not null").select(
-        F.col("row").alias("id"), "size", "shared", F.slice("shared", 1, F.col("room")).alias("prefix")
-    )
-    heads = rows.groupBy("size", "prefix").agg(F.min("id").alias("family"))
-    return rows.join(heads, ["size", "prefix"])
+def _families(partners: DataFrame) -> DataFrame:
+    """id and family, the least id of the documents with the same size and prefix."""
+    prefix = F.slice("shared", 1, F.col("room"))
+    keys = partners.select("id", "size", F.xxhash64(prefix).alias("one"), F.xxhash64(F.lit(1), prefix).alias("two"))
+    heads = keys.groupBy("size", "one", "two").agg(F.min("id").alias("family"))
+    return keys.join(heads, ["size", "one", "two"]).select("id", "family")
 
 
-def _pivot_links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _pivot_links(partners: DataFrame, families: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare the families of each prefix shingle with one document, the pivot.
 
     Family pairs of unfit sizes are dropped first; then the members are
     compared with the pivot, and with the head of their own family. Returns the
     links found, and (hash, family, pivot) of every prefix shingle that several
-    families or members have. The pivot has the fewest shingles of its own.
+    families have. The pivot has the fewest shingles of its own.
     """
-    heads = docs.filter("id = family")
-    own = F.struct((F.col("size") - F.size("shared")).alias("own"), "id", "size")
-    entries = heads.select(F.explode("prefix").alias("hash"), "family", "size", own.alias("rank"))
+    own = F.struct((F.col("size") - F.size("shared")).alias("own"), "id", "size").alias("rank")
+    heads = partners.join(families.filter("id = family").select("id"), "id", "left_semi")
+    entries = heads.select(F.explode(F.slice("shared", 1, F.col("room"))).alias("hash"), F.col("id").alias("family"), own)
     pivots = entries.groupBy("hash").agg(F.min("rank").alias("pivot"))
-    entries = entries.join(pivots, "hash").select("hash", "family", "size", "pivot.id", F.col("pivot.size").alias("other"))
+    entries = entries.join(pivots, "hash").select("hash", "family", "rank.size", "pivot.id", F.col("pivot.size").alias("other"))
     entries = entries.checkpoint()
     fit = F.least("size", "other") * 100 >= F.greatest("size", "other") * THRESHOLD
-    pairs = entries.filter(fit).select("family", F.col("id").alias("b")).union(heads.select("family", "family")).distinct()
-    one = docs.select("family", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("of_a"))
-    other = docs.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("of_b"))
+    pairs = entries.filter(fit).select("family", F.col("id").alias("b")).distinct()
+    pairs = pairs.join(families, "family").select(F.col("id").alias("a"), "b").union(families.toDF("a", "b"))
+    pairs = pairs.filter("a != b").distinct()
+    one = partners.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("of_a"))
+    other = partners.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    links = pairs.join(one, "family").filter("a != b").join(other, "b")
-    links = links.filter(_similar(common, F.col("size_a"), F.col("size_b"))).select("a", "b").checkpoint()
-    return links, entries.select("hash", "family", F.col("id").alias("pivot"))
+    links = pairs.join(one, "a").join(other, "b").filter(_similar(common, F.col("size_a"), F.col("size_b")))
+    return links.select("a", "b").checkpoint(), entries.select("hash", "family", F.col("id").alias("pivot"))
 
 
-def _rest_links(docs: DataFrame, entries: DataFrame, links: DataFrame) -> DataFrame:
+def _rest_links(partners: DataFrame, families: DataFrame, entries: DataFrame, links: DataFrame) -> DataFrame:
     """Links among documents that share a prefix shingle but lie in different parts so far.
 
     Shingles whose documents are all linked by now are done, and so are pivots,
@@ -245,18 +231,19 @@ def _rest_links(docs: DataFrame, entries: DataFrame, links: DataFrame) -> DataFr
     all documents, in blocks.
     """
     parts = components(links)
-    labelled = docs.join(parts, docs["id"] == parts["node"], "left")
-    labelled = labelled.select("family", "id", "size", "shared", F.coalesce("component", "id").alias("part")).checkpoint()
-    met = entries.join(labelled.select("family", "id", "part"), "family").filter("id != pivot").select("hash", "id", "part")
+    labelled = families.join(parts, families["id"] == parts["node"], "left")
+    labelled = labelled.select("family", "id", F.coalesce("component", "id").alias("part")).checkpoint()
+    met = entries.join(labelled, "family").filter("id != pivot").select("hash", "id", "part")
     open_ = met.groupBy("hash").agg(F.min("id").alias("first"), F.min("part").alias("low"), F.max("part").alias("high"))
     ties = met.join(open_.filter("low != high"), "hash").select(F.col("id").alias("a"), F.col("first").alias("b"))
     clusters = components(ties).toDF("id", "cluster")
-    inside = labelled.join(clusters, "id")
+    inside = labelled.join(clusters, "id").select("id", "part", "cluster")
     sizes = inside.groupBy("cluster", "part").count()
     whole = sizes.groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.sum("count").alias("n"))
     whole = whole.select("cluster", "main", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
     inside = inside.join(whole, "cluster").withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    inside = inside.withColumn("theirs", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).checkpoint()
+    inside = inside.withColumn("theirs", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    inside = inside.join(partners.select("id", "size", "shared"), "id").checkpoint()
     columns = ["cluster", "left", "right", "id", "size", "shared", "part"]
     left = inside.filter("part != main").select("cluster", "mine", "theirs", "id", "size", "shared", "part").toDF(*columns)
     right = inside.select("cluster", "theirs", "mine", "id", "size", "shared", "part").toDF(*columns)
@@ -278,9 +265,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
     )
     measured = _measured(_count_shingles(_deal_shingles(slim, deals))).checkpoint()
-    partners = _families(measured).checkpoint()
-    links, entries = _pivot_links(partners)
-    found = components(links.union(_rest_links(partners, entries, links)))
+    partners = measured.filter("shared is not null").select(F.col("row").alias("id"), "size", "shared", "room")
+    families = _families(partners).checkpoint()
+    links, entries = _pivot_links(partners, families)
+    found = components(links.union(_rest_links(partners, families, entries, links)))
     rows = measured.join(found, measured["same"] == found["node"], "left")
     rows = rows.select("id", "size", F.coalesce("component", "same").alias("part"))
     least = rows.groupBy("part").agg(F.min("id").alias("component_id"))
