@@ -73,6 +73,13 @@ def test_templates_speak_for_urls_without_a_rule(spark):
     assert all((r.verdict == "block") == r.path.startswith("/spam/") for r in rows)
 
 
+def test_blocked_templates_do_not_speak_for_other_hosts(spark):
+    pages = [(n, f"http://{('a', 'b')[n % 2]}.org/en/{n}") for n in range(100, 300)]
+    table = spark.createDataFrame(pages, "page_id long, url string")
+    rows = urls.judge_urls(table, [urls.Rule("a.org/en/", "block")]).collect()
+    assert len(rows) == len(pages) and all((r.verdict == "block") == (r.host == "a.org") for r in rows)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     sources = ["a"] * 300 + ["b"] * 40 + ["c"] * 60 + [None] * 30

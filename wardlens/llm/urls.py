@@ -5,8 +5,9 @@ become wildcards: numbers by their form, other segments where they are one of
 many among their siblings. Each template collects how many of its URLs the
 rules block or allow. Branches of a host whose shares do not differ
 significantly are merged and speak for each other. A template is rejected if
-its smoothed share of blocked URLs is high; hosts without labelled URLs lean on
-what the same template shows on other hosts.
+its smoothed share of blocked URLs is high. Only labels of its own host count:
+what a path holds on one host says nothing about another, so templates without
+labels are allowed.
 
 Only DataFrame functions are used. URLs are counted per template first, so all
 later steps work on counts. Each level of the tree reads the one above it
@@ -29,7 +30,7 @@ DEPTH = 4
 LEAST_SHARE = 0.01
 #: Branches merge if their shares of blocked URLs differ by fewer standard errors.
 SIMILAR_ERRORS = 2.0
-#: Weight of the prior, in URLs, and the smoothed share from which a template is rejected.
+#: Weight of the neutral prior (one half), in URLs, and the smoothed share from which a template is rejected.
 PRIOR_WEIGHT = 5.0
 REJECT_SHARE = 0.8
 
@@ -128,17 +129,14 @@ def merge_similar(templates: DataFrame) -> DataFrame:
 def judge_templates(counts: DataFrame) -> DataFrame:
     """``purity`` per host and raw segments: the smoothed share of blocked URLs of its template.
 
-    ``counts`` has host, raw, n, labelled and blocked. The prior of a template is
-    its share over all hosts, smoothed in turn towards one half.
+    ``counts`` has host, raw, n, labelled and blocked. The share is taken over the
+    labels of the template's own host and smoothed towards one half.
     """
     named = generalise(counts.checkpoint())
     labels = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    merged = merge_similar(named.groupBy("host", "template").agg(*labels)).checkpoint()
-    everywhere = merged.groupBy("template").agg(
-        ((F.sum("blocked") + PRIOR_WEIGHT / 2) / (F.sum("labelled") + PRIOR_WEIGHT)).alias("prior")
-    )
-    purity = (F.col("pool_blocked") + PRIOR_WEIGHT * F.col("prior")) / (F.col("pool_labelled") + PRIOR_WEIGHT)
-    judged = merged.join(everywhere, "template").select("host", "template", purity.alias("purity"))
+    merged = merge_similar(named.groupBy("host", "template").agg(*labels))
+    purity = (F.col("pool_blocked") + PRIOR_WEIGHT / 2) / (F.col("pool_labelled") + PRIOR_WEIGHT)
+    judged = merged.select("host", "template", purity.alias("purity"))
     return named.join(judged, ["host", "template"]).select("host", "raw", "template", "purity")
 
 
