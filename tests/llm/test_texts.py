@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from wardlens.llm import bpe, jaccard_join, language, passages, pii, toxicity
+from wardlens.llm import bpe, jaccard_join, language, passages, pii, samples, toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -151,6 +151,13 @@ def test_toxic_documents_are_found_among_those_held_out(spark):
     assert sum(r.predicted == toxic[r.doc_id] for r in held) >= 0.97 * len(held)
 
 
+def test_samples_keep_all_words_of_a_long_text(spark):
+    letters = "abcdefghijklmnop"
+    words = ["".join(letters[n >> k & 15] for k in (0, 4, 8, 12)) for n in range(5000)]
+    docs = table(spark, [" ".join(words)]).selectExpr("doc_id id", "text", "lang label")
+    assert samples.sample_words(docs, docs.select("id", "label"), 10) == [("en", Counter(words))]
+
+
 def test_languages_of_held_out_documents(spark):
     texts, langs, _ = labelled_texts()
     rows = language.language_report(table(spark, [*texts, None, "", "12 ½ !"], [*langs, None, "en", "fr"])).collect()

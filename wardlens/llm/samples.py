@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.subwords import text_words
 
-#: Distinct words kept of one sampled text, chosen by hash; bounds what a very long text sends to the driver.
-MOST_DISTINCT = 2000
-
 
 def crc_fold(id_col: str, folds: int):
     """Fold of a row: the CRC-32 of its id as text, modulo ``folds``."""
@@ -22,7 +19,7 @@ def crc_fold(id_col: str, folds: int):
 
 
 def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[object, Counter]]:
-    """Labels with the word counts of their texts, at most ``per_class`` texts of each label.
+    """Labels with the counts of all words of their texts, at most ``per_class`` texts of each label.
 
     ``docs`` has id and text, ``labels`` has id and label. The rows are chosen
     by a hash of the id, so reruns agree; null labels and ids take no part. Only
@@ -39,7 +36,6 @@ def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tup
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             bags = [text_words(t) for t in b["text"]]
-            bags = [{w: bag[w] for w in sorted(bag, key=hash_order)[:MOST_DISTINCT]} for bag in bags]
             yield pd.DataFrame(
                 {"id": b["id"], "label": b["label"], "words": [list(x) for x in bags], "n": [list(x.values()) for x in bags]}
             )
@@ -52,11 +48,3 @@ def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tup
         for r in rows.dropDuplicates(["id"]).toLocalIterator()
     ]
     return [(label, words) for _, label, words in sorted(out, key=lambda r: r[0])]
-
-
-def hash_order(word: str) -> int:
-    """A fixed order of words that does not follow the alphabet."""
-    code = 0
-    for c in word:
-        code = (code * 1_000_003 + ord(c)) & 0xFFFFFFFF
-    return (code * 0x9E3779B1) & 0xFFFFFFFF
