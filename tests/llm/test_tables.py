@@ -1,8 +1,10 @@
 """Vector searches, URL filter, source mix and graph components against plain versions."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from wardlens.llm import exact_search, mixing, neighbours, urls
 from wardlens.llm.components import components
@@ -45,6 +47,15 @@ def test_near_vectors_reach_the_recall(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("n", [15, 90])
+def test_small_tables_fill_the_lists(spark, n):
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(n, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = Counter(r.query_id for r in neighbours.nearest_report(table, every=5).collect())
+    assert found == {q: min(20, n - 1) for q in range(0, n, 5)}
+
+
 def test_searches_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert exact_search.scaled_top_scores(empty).count() == 0

@@ -10,7 +10,7 @@ the sample, so that the wanted share of true neighbours is found.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -136,18 +136,22 @@ def learn_router(vectors: np.ndarray, neighbours: int, parts: int = PARTS, recal
     return router
 
 
-def route(vectors: DataFrame, router: Router, visits: int) -> DataFrame:
+def route(vectors: DataFrame, router: Router, visits: int, sizes: Sequence[int] = (0,) * PARTS, least: int = 0) -> DataFrame:
     """One row per vector and part among its ``visits`` most probable ones, in a column ``part``.
 
-    Vectors of another length than the router's form a part for each length.
+    Further parts follow until those visited hold ``least`` rows together, by
+    the ``sizes`` of the parts, or none is left. Vectors of another length than
+    the router's form a part for each length.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for length, rows in b.groupby(b["vector"].map(len)):
                 if length == router.length:
-                    order = np.argsort(-router.scores(matrix(rows["vector"])), axis=1, kind="stable")[:, :visits]
-                    rows = rows.assign(part=list(order)).explode("part")
+                    order = np.argsort(-router.scores(matrix(rows["vector"])), axis=1, kind="stable")
+                    held = np.cumsum(np.array(sizes)[order], axis=1)
+                    turns = np.maximum(visits, (held < least).sum(axis=1) + 1)
+                    rows = rows.assign(part=[o[:n] for o, n in zip(order, turns)]).explode("part")
                 else:
                     rows = rows.assign(part=-length)
                 yield rows.astype({"part": int})
@@ -160,7 +164,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both sides have vec_id and vector (array of doubles). Returns query_id,
     rank, vec_id and score (the exact inner product), ties to the smaller
-    vec_id.
+    vec_id. Only where fewer than k other vectors of its length exist does a
+    query get fewer. Ids tell vectors apart.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(23)), "vec_id").limit(SAMPLE_ROWS).toPandas()["vector"]
     if sample.empty:
@@ -168,10 +173,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     length = sample.map(len).mode()[0]
     router = learn_router(matrix(sample[sample.map(len) == length]), k)
     filed = route(vectors, router, 1).checkpoint()
-    cells = {r["part"]: -(-r["count"] // CELL_ROWS) for r in filed.groupBy("part").count().collect()}
-    shards = F.create_map(*[F.lit(x) for item in cells.items() for x in item])[F.col("part")]
+    sizes = {r["part"]: r["count"] for r in filed.groupBy("part").count().collect()}
+    shards = F.create_map(*[F.lit(x) for part, n in sizes.items() for x in (part, -(-n // CELL_ROWS))])[F.col("part")]
     filed = filed.withColumn("shard", F.pmod(F.xxhash64("vec_id", F.lit(29)), shards).cast("int"))
-    asked = route(queries, router, router.visits).filter(shards.isNotNull())
+    # One row more than k, as a query may meet itself.
+    asked = route(queries, router, router.visits, [sizes.get(p, 0) for p in range(PARTS)], k + 1).filter(shards.isNotNull())
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), (shards - 1).cast("int"))))
 
     def search(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
