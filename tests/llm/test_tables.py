@@ -107,6 +107,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_report(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_are_whole(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(["w"] * rng.randrange(1, 900)), "abc"[i % 3]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {}
+    for r in mixing.mixed_documents(docs).collect():
+        assert r.text == rows[r.doc_id][1]
+        taken[r.source] = taken.get(r.source, 0) + len(r.text.split())
+    targets = {r["source"]: r.target for r in mixing.mix_report(docs).join(docs, "doc_id").collect()}
+    assert taken.keys() == targets.keys()
+    assert all(abs(taken[s] - targets[s]) <= 450 + mixing.BLOCK_WORDS for s in targets)
+
+
 def test_full_sources_pass_on_what_is_left():
     assert mixing.target_words([10, 100, 100], [3, 1, 2], 1.5, 2) == [20.0, 295 / 3, 590 / 3]
 

@@ -241,20 +241,13 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``.
 
-    A document appears once per pass that takes it. The few documents at which a
-    source's quota ends are cut to their first words, joined by single spaces;
-    ``n_chars`` follows the text.
+    A document appears once per pass that takes it, always with its whole text.
+    The one at which a source's quota ends is taken if at least half of its words
+    lie within the quota, so the source ends as near to its target as whole
+    documents allow.
     """
     sizes = measured(docs)
     sources = plan_sources(source_sizes(sizes), weights, share)
     per_pass = mix(sizes, sources).groupBy("row_id", "pass").agg(F.sum("words").alias("words"))
-    uses = per_pass.join(sizes, "row_id").groupBy("id", "pass").agg(F.max(F.struct("words", "size")).alias("use"))
-    words = F.split(F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")), " ")
-    whole = F.col("use.words") >= F.col("use.size")
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(F.slice(words, 1, F.col("use.words").cast("int")), " "))
-    return (
-        docs.join(uses, docs["doc_id"] == uses["id"])
-        .withColumn("text", text)
-        .withColumn("n_chars", F.char_length("text").cast("long"))
-        .select(*docs.columns)
-    )
+    uses = per_pass.join(sizes, "row_id").filter(2 * F.col("words") >= F.col("size")).select("id", "pass").distinct()
+    return docs.join(uses, docs["doc_id"] == uses["id"]).select(*docs.columns)
