@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from wardlens.llm import bpe, jaccard_join, language, passages, pii, samples, toxicity
+from wardlens.llm import bpe, jaccard_join, language, mixing, passages, pii, samples, toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -80,6 +80,20 @@ def test_one_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in plain_components(odd_texts()).values()}
 
 
+def test_rows_with_null_and_repeated_ids_count_each(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "xyz")
+    rows = [(None, one), (None, two), (None, one), (5, three), (5, three), (5, "other words")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    groups = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()]
+    assert Counter(groups) == {(None, 56, None): 3, (5, 56, 5): 2, (5, 1, 5): 1}
+    kept = jaccard_join.without_near_duplicates(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter({(None, one), (None, two), (5, three), (5, "other words")})
+    removed = [(r.doc_id, r.n_words, r.n_removed) for r in passages.passage_report(docs).collect()]
+    assert Counter(removed) == {(None, 60, 60): 2, (None, 60, 0): 1, (5, 60, 60): 2, (5, 2, 0): 1}
+    mixed = {(r.doc_id, r.text) for r in mixing.mixed_documents(docs, share=2.0).collect()}
+    assert mixed == set(rows)
+
+
 def test_repeated_passages_equal_a_plain_count(spark):
     texts = odd_texts()
     words = [WORDS.findall(t or "") for t in texts]

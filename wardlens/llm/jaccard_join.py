@@ -124,7 +124,7 @@ def _count_shingles(dealt: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for b in batches:
-            docs = b.filter(b.column("id").is_valid())
+            docs = b.filter(b.column("size").is_valid())
             yield pa.record_batch([*(docs.column(c) for c in names[:4]), pa.nulls(docs.num_rows, pa.int64())], names=names)
             for low, code, owner in zip(*(b.column(c).to_pylist() for c in ("row", "hashes", "owners"))):
                 if code is not None:
@@ -251,15 +251,8 @@ def _rest_links(partners: DataFrame, families: DataFrame, entries: DataFrame, li
     return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(_compare_blocks, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document, its number of distinct shingles and the component of its links.
-
-    Columns: doc_id, n_shingles, component_id (the smallest id that links
-    lead to, itself included). Null texts and texts without words have no
-    shingles and no links; repeated rows are reported each for itself. Ids are
-    whole numbers. ``docs`` should come from files or a checkpoint, whose rows
-    keep their order if a lost task is run again.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row of ``docs``: its number in the table, id, size, and the component (``part``) of its links."""
     deals = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slim = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
@@ -270,12 +263,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links, entries = _pivot_links(partners, families)
     found = components(links.union(_rest_links(partners, families, entries, links)))
     rows = measured.join(found, measured["same"] == found["node"], "left")
-    rows = rows.select("id", "size", F.coalesce("component", "same").alias("part"))
+    return rows.select("row", "id", "size", F.coalesce("component", "same").alias("part"))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document, its number of distinct shingles and the component of its links.
+
+    Columns: doc_id, n_shingles, component_id (the smallest id that links
+    lead to, itself included). Null texts and texts without words have no
+    shingles and no links; repeated rows are reported each for itself. Ids are
+    whole numbers or null; a component has a null id only if all its rows do.
+    ``docs`` should come from files or a checkpoint, whose rows keep their order
+    if a lost task is run again.
+    """
+    rows = _grouped(docs, id_col, text_col)
     least = rows.groupBy("part").agg(F.min("id").alias("component_id"))
     return rows.join(least, "part").select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents but for near copies: of each component, the one with the smallest id stays."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents but for near copies: of each component, one row with the smallest id stays.
+
+    Rows are told apart by their place in the table, so ids may be null or
+    repeated; ``docs`` should come from files or a checkpoint.
+    """
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    kept = _grouped(docs, "doc_id", "text").groupBy("part").agg(first.alias("kept_row")).select("kept_row")
+    numbered = docs.withColumn("kept_row", F.monotonically_increasing_id())
+    return numbered.join(kept, "kept_row", "left_semi").select(*docs.columns)

@@ -244,10 +244,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     A document appears once per pass that takes it, always with its whole text.
     The one at which a source's quota ends is taken if at least half of its words
     lie within the quota, so the source ends as near to its target as whole
-    documents allow.
+    documents allow. Rows are told apart by their place in the table, so ids may
+    be null or repeated; ``docs`` should come from files or a checkpoint.
     """
     sizes = measured(docs)
     sources = plan_sources(source_sizes(sizes), weights, share)
     per_pass = mix(sizes, sources).groupBy("row_id", "pass").agg(F.sum("words").alias("words"))
-    uses = per_pass.join(sizes, "row_id").filter(2 * F.col("words") >= F.col("size")).select("id", "pass").distinct()
-    return docs.join(uses, docs["doc_id"] == uses["id"]).select(*docs.columns)
+    uses = per_pass.join(sizes, "row_id").filter(2 * F.col("words") >= F.col("size")).select("row_id")
+    return docs.withColumn("row_id", F.monotonically_increasing_id()).join(uses, "row_id").select(*docs.columns)

@@ -174,8 +174,7 @@ def _count_windows(dealt: DataFrame) -> DataFrame:
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document with repeated windows: id and ``ranges`` of words (first, end exclusive).
 
-    Ranges may overlap. Ids are whole numbers and tell documents apart; rows
-    that share an id share their ranges.
+    Ranges may overlap. Ids are whole numbers, not null, and tell documents apart.
     """
     deals = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -187,7 +186,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and ``kept``, the words left joined by single spaces.
 
     Every copy of a repeated passage goes, the first one too. Null texts have no
-    words.
+    words. Rows are told apart by their place in the table, so ids may be null or
+    repeated; ``docs`` should come from files or a checkpoint.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +206,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             columns = [b.column(0), pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.record_batch(columns, names=["doc_id", "n_words", "n_removed", "kept"])
 
-    ranges = repeated_ranges(docs)
-    joined = docs.select("doc_id", "text").join(ranges, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "ranges")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    ranges = repeated_ranges(rows, "row").withColumnRenamed("id", "row")
+    joined = rows.join(ranges, "row", "left").select("doc_id", "text", "ranges")
     kind = joined.schema["doc_id"].dataType.simpleString()
     return joined.mapInArrow(run, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
