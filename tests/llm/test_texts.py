@@ -172,6 +172,16 @@ def test_samples_keep_all_words_of_a_long_text(spark):
     assert samples.sample_words(docs, docs.select("id", "label"), 10) == [("en", Counter(words))]
 
 
+def test_sampled_rows_are_ranked_in_parts(spark):
+    labels = spark.range(20_000).selectExpr("id", "id % 3 = 0 label")
+    chosen = samples.chosen_rows(labels, 1500)
+    hashed = labels.selectExpr("id", "label", "xxhash64(id, 3) h").collect()
+    first = [sorted((r.h, r.id) for r in hashed if r.label == label)[:1500] for label in (True, False)]
+    assert sorted(r.id for r in chosen.collect()) == sorted(i for rows in first for _, i in rows)
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"row_number\(\) windowspecdefinition\(label#\d+, part#", plan)
+
+
 def test_languages_of_held_out_documents(spark):
     texts, langs, _ = labelled_texts()
     rows = language.language_report(table(spark, [*texts, None, "", "12 ½ !"], [*langs, None, "en", "fr"])).collect()

@@ -12,12 +12,31 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.subwords import text_words
 
+#: Leading bits of the hash by which a label's rows are cut into parts.
+PART_BITS = 12
+
 
 def crc_fold(id_col: str, folds: int):
     """Fold of a row: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def chosen_rows(labels: DataFrame, per_class: int) -> DataFrame:
+    """id and label of the first ``per_class`` rows of each label, in the order of a hash of the id.
+
+    The order is cut into parts. Their sizes tell how many rows precede each
+    part, so only the parts needed are sorted, and no task sorts a whole label.
+    """
+    key = F.xxhash64("id", F.lit(3))
+    rows = labels.dropna(subset=["id", "label"]).select("id", "label", key.alias("key"), F.shiftright(key, 64 - PART_BITS).alias("part"))
+    earlier = Window.partitionBy("label").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("label", "part").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    needed = F.broadcast(parts.filter(F.col("before") < per_class).select("label", "part", "before"))
+    within = Window.partitionBy("label", "part").orderBy("key", "id")
+    ranked = rows.join(needed, ["label", "part"]).withColumn("n", F.col("before") + F.row_number().over(within))
+    return ranked.filter(F.col("n") <= per_class).select("id", "label")
+
+
 def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[object, Counter]]:
     """Labels with the counts of all words of their texts, at most ``per_class`` texts of each label.
 
@@ -25,13 +44,7 @@ def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tup
     by a hash of the id, so reruns agree; null labels and ids take no part. Only
     the chosen ids are broadcast.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id", F.lit(3)), "id")
-    chosen = (
-        labels.dropna(subset=["id", "label"])
-        .withColumn("n", F.row_number().over(order))
-        .filter(F.col("n") <= per_class)
-        .select("id", "label")
-    )
+    chosen = chosen_rows(labels, per_class)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
