@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.llm import bpe, exact_search, jaccard_join, language, mixing, neighbours, passages, pii
+from wardlens.llm import archive, bpe, exact_search, jaccard_join, language, mixing, neighbours, passages, pii
 from wardlens.llm import toxicity as tox
 from wardlens.llm import urls
 from wardlens.session import work_root
@@ -70,3 +71,10 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages that occur more than once in the corpus."""
     return passages.passage_report(_table(spark, base_dir, "documents"))
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written to a WARC archive in the work folder and read back; a rerun replaces the archive."""
+    folder = f"{work_root(spark)}/page-archive-{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    archive.write_archive(_table(spark, base_dir, "pages"), folder)
+    return archive.archive_report(spark, folder)
