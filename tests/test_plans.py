@@ -14,15 +14,16 @@ from wardlens import runs
 WRITING = {
     "visit_incremental_merge", "visit_analytics_refresh", "financial_diagnosis_refresh", "forecast_refresh",
     "visit_log_ingest", "financials_load", "flow_event_ingest", "untreated_alert", "cardiac_alert", "live_kpis",
-    "live_enrich", "live_wait_times", "live_sla_breach", "live_occupancy",
+    "live_enrich", "live_wait_times", "live_sla_breach", "live_occupancy", "live_critical_alerts",
+    "star_schema_refresh", "surge_staffing_plan", "satisfaction_model",
 }
 # Jobs that attach a one-row global aggregate to their rows (a broadcast of exactly one row).
 ONE_ROW_ATTACH = {
     "network_tiers", "quality_finance_quadrant", "system_kpis", "left_without_treatment",
-    "visit_share", "volume_vs_breach", "deviation_from_network",
+    "visit_share", "volume_vs_breach", "deviation_from_network", "flow_log_reconciliation", "satisfaction_gap_profile",
 }
-# Jobs whose output is the whole cleansed visit row.
-ALL_VISIT_COLUMNS = {"clean_visits"}
+# Jobs about every column of the visit log.
+ALL_VISIT_COLUMNS = {"clean_visits", "visit_change_log"}
 
 BATCH = sorted(
     name

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 # Month axis of the forecasts: January of BASE_YEAR is period 1.
 BASE_YEAR = 2024
 FORECAST_HORIZON = 6
@@ -77,8 +79,23 @@ CONCURRENT_WRITES = 4
 MERGE_BATCH_WIDTH = "1 day"
 MERGE_COMMIT_BATCHES = 100
 
-# Live alerts.
-UNTREATED_LIMIT_MINUTES = 45
-CARDIAC_LIMIT_MINUTES = 20
+# Monthly figures are first reported this long after the month's end.
+REPORT_DELAY = "7 days"
+
+# Crowding is counted per site in time slices of this length.
+CROWDING_SLICE_MINUTES = 360
+
+# Visits before this time (UTC) train the satisfaction model, later ones are scored.
+SATISFACTION_CUT = dt.datetime(2025, 4, 1)
+
+# Labels and buckets of the acuity in the star schema.
+SEVERITY_LABELS = {1: "Low", 2: "Medium", 3: "Urgent", 4: "Resus"}
+SEVERITY_BUCKETS = {1: "Lower", 2: "Lower", 3: "High", 4: "High"}
+
+# Live alerts: limits from rooming to treatment, how late events may reach the
+# stream and still count, and the span of the panel's windows.
+UNTREATED_LIMIT = dt.timedelta(minutes=45)
+CARDIAC_LIMIT = dt.timedelta(minutes=20)
 CARDIAC_MIN_SEVERITY = 3
-STREAM_LATENESS = "1 hour"
+STREAM_LATENESS = dt.timedelta(hours=1)
+PANEL_WINDOW = dt.timedelta(hours=1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import params
+from wardlens.functions import tidy_label
 from wardlens.operators.cohort import retention
 from wardlens.operators.current import current_visits, latest_rows
 
@@ -121,3 +122,34 @@ def frequent_attenders(
         "last_visit",
         "chronic_condition",
     )
+
+
+def chronic_risk_transitions(visits: DataFrame, patients: DataFrame) -> DataFrame:
+    """How often, how soon and how badly patients move between chronic-risk bands, per chronic condition.
+
+    A transition leads from one visit with a band to the patient's next one;
+    staying in a band is one too. Probabilities add up to 1 per condition and
+    first band.
+    """
+    banded = current_visits(visits).filter("patient_id is not null").withColumn("band", tidy_label("chronic_risk")).filter("band is not null")
+    journey = Window.partitionBy("patient_id").orderBy("arrival_ts", "visit_id")
+    after = F.lead(F.struct("band", "arrival_ts", "icu_flag")).over(journey)
+    moves = banded.select("patient_id", F.col("band").alias("from_band"), F.to_date("arrival_ts").alias("day"), after.alias("next"))
+    moves = moves.filter("next is not null").select(
+        "patient_id",
+        "from_band",
+        F.col("next.band").alias("to_band"),
+        F.datediff(F.to_date("next.arrival_ts"), "day").alias("days"),
+        (F.col("next.icu_flag") == 1).cast("double").alias("icu"),
+    )
+    register = patients.select("patient_id", F.coalesce("chronic_condition", F.lit("None")).alias("chronic_condition"))
+    groups = moves.join(register, "patient_id", "left").groupBy(
+        F.coalesce("chronic_condition", F.lit("Unregistered")).alias("chronic_condition"), "from_band", "to_band"
+    )
+    counts = groups.agg(
+        F.count(F.lit(1)).alias("transitions"), F.percentile("days", F.lit(0.5)).alias("median_days"), F.avg("icu").alias("next_icu_rate")
+    )
+    leaving = F.sum("transitions").over(Window.partitionBy("chronic_condition", "from_band"))
+    return counts.select(
+        "chronic_condition", "from_band", "to_band", "transitions", (F.col("transitions") / leaving).alias("probability"), "median_days", "next_icu_rate"
+    )

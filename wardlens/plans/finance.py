@@ -517,3 +517,35 @@ def quality_finance_quadrant(financials: DataFrame) -> DataFrame:
         .otherwise("low margin, high readmission")
     )
     return s.withColumn("quadrant", quadrant)
+
+
+COST_PARTS = {"staffing": "staffing_cost", "emergency": "emergency_department_cost", "icu": "icu_cost"}
+
+
+def weak_margin_cost_pattern(financials: DataFrame, hospital: DataFrame, weak_limit: float = params.RISK_MARGIN_LIMIT) -> DataFrame:
+    """Staffing, emergency and ICU shares of cost: hospitals below the margin limit against the rest.
+
+    Each hospital name counts once. A small spread of the weak hospitals' shares
+    means that they have a pattern in common.
+    """
+    parts = ["operational_cost", *COST_PARTS.values()]
+    sites = financials.groupBy("hospital_id").agg(
+        *[F.sum(c).alias(c) for c in parts], F.sum("profit_margin").alias("margin"), F.count("profit_margin").alias("months")
+    )
+    named = sites.join(hospital.select("hospital_id", "hospital_name"), "hospital_id")
+    names = named.groupBy("hospital_name").agg(*[F.sum(c).cast("double").alias(c) for c in parts], safe_div(F.sum("margin").cast("double"), F.sum("months")).alias("margin"))
+    names = names.filter("margin is not null")
+    weak = F.col("margin") < weak_limit
+
+    def compared(part: str, column: str) -> Column:
+        share = F.lit(100.0) * safe_div(column, "operational_cost")
+        groups = {"weak": F.when(weak, share), "other": F.when(~weak, share)}
+        return F.struct(
+            F.lit(part).alias("cost_part"),
+            *[F.count(s).alias(f"{g}_hospitals") for g, s in groups.items()],
+            *[F.avg(s).alias(f"{g}_share") for g, s in groups.items()],
+            (F.avg(groups["weak"]) - F.avg(groups["other"])).alias("difference"),
+            *[F.stddev_samp(s).alias(f"{g}_spread") for g, s in groups.items()],
+        )
+
+    return names.agg(F.array(*[compared(*p) for p in COST_PARTS.items()]).alias("r")).select(F.inline("r"))

@@ -10,7 +10,7 @@ rows, not from a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import params
@@ -127,3 +127,44 @@ def ranking_from_coefficients(coef: DataFrame) -> DataFrame:
     return out.orderBy(
         (F.col("monthly_cost_trend") - F.col("monthly_revenue_trend")).desc_nulls_last(), "hospital_id"
     )
+
+
+def forecast_backtest(
+    financials: DataFrame, horizon: int = params.FORECAST_HORIZON, base_year: int = params.BASE_YEAR
+) -> DataFrame:
+    """Errors of the trend forecast refitted at every past month of a site, per measure and months ahead.
+
+    Months without a forecast, an actual or a last value don't count. The naive
+    forecast repeats the last month. The facts are summed per site-month once;
+    running sums over a site's few months then give the fit at each of them.
+    """
+    measures = ["revenue", "operational_cost"]
+    rows = forecast_series(financials, base_year).filter("month is not null")
+    months = moment_sums(rows, ["hospital_id", "period"], "period", measures)
+    means = rows.groupBy("hospital_id", "period").agg(*[F.avg(F.col(y).cast("double")).alias(f"mean_{y}") for y in measures])
+    by_month = Window.partitionBy("hospital_id").orderBy("period")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    sums = ["n", "sx", "sxx", *[f"{s}_{y}" for y in measures for s in ("sy", "sxy")]]
+    ahead = lambda y: F.array(*[F.max(f"mean_{y}").over(by_month.rangeBetween(k, k)) for k in range(1, horizon + 1)])
+    fits = months.join(means, ["hospital_id", "period"]).select(
+        "hospital_id",
+        "period",
+        *[F.sum(c).over(so_far).alias(c) for c in sums],
+        *[F.col(f"mean_{y}") for y in measures],
+        *[ahead(y).alias(f"ahead_{y}") for y in measures],
+    )
+    lines = [
+        F.struct(F.lit(y).alias("measure"), slope(y).alias("slope"), intercept(y, slope(y)).alias("intercept"), F.col(f"mean_{y}").alias("naive"), F.col(f"ahead_{y}").alias("ahead"))
+        for y in measures
+    ]
+    tries = fits.select("hospital_id", "period", F.inline(F.array(*lines)))
+    tries = tries.select("*", F.posexplode("ahead").alias("k", "actual")).withColumn("step", F.col("k") + 1)
+    predicted = F.col("intercept") + F.col("slope") * (F.col("period") + F.col("step"))
+    tries = tries.withColumn("predicted", predicted).dropna(subset=["predicted", "actual", "naive"])
+    error = F.col("predicted") - F.col("actual")
+    return tries.groupBy("hospital_id", "measure", "step").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_abs_error"),
+    )

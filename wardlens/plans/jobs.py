@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardlens import params
 from wardlens.operators.current import VISIT_COLUMNS, current_visits
 from wardlens.functions import tidy_label
-from wardlens.plans import clinical, cohorts, dimensions, finance, flow, network, quality
+from wardlens.plans import clinical, cohorts, dimensions, finance, flow, network, pressure, quality, star
 from wardlens.plans import forecast as fc
 
 log = logging.getLogger("wardlens.jobs")
@@ -183,3 +183,40 @@ def visit_analytics_refresh(
     }
     _write_all(outputs, out_dir)
     return spark.read.parquet(f"{out_dir}/compliance_grid")
+
+
+def star_schema_refresh(
+    spark: SparkSession,
+    visits: DataFrame,
+    staffing: DataFrame,
+    financials: DataFrame,
+    hospital: DataFrame,
+    patients: DataFrame,
+    out_dir: str,
+) -> DataFrame:
+    """Write all facts and dimensions of the star schema, check their keys, and return the visit fact.
+
+    A fact key without a dimension row is an error, as it would silently drop
+    facts from reports.
+    """
+    facts = star.facts(visits, staffing, financials, hospital, patients)
+    _write_all(facts, out_dir)
+    written = {name: spark.read.parquet(f"{out_dir}/{name}") for name in facts}
+    dates = written["fact_visit"].select("date_key")
+    for name in ("fact_staffing", "fact_finance"):
+        dates = dates.union(written[name].select("date_key"))
+    dims = star.dimensions(hospital, patients, dates)
+    _write_all(dims, out_dir)
+    for name, (key, users) in star.KEYS.items():
+        members = spark.read.parquet(f"{out_dir}/{name}").select(key)
+        for fact in users:
+            lost = written[fact].select(key).distinct().join(members, key, "left_anti").count()
+            if lost:
+                raise ValueError(f"{fact} has {lost} value(s) of {key} that {name} lacks")
+    return written["fact_visit"]
+
+
+def surge_staffing_plan(spark: SparkSession, visits: DataFrame, staffing: DataFrame, out_dir: str) -> DataFrame:
+    """Write the staffing plan of the next twelve months, replacing the earlier one, and return it."""
+    _write(pressure.surge_staffing_plan(visits, staffing), f"{out_dir}/plan")
+    return spark.read.parquet(f"{out_dir}/plan")

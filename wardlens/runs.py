@@ -12,11 +12,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import clinical, cohorts, dimensions, finance, flow, jobs, merge, network, quality
+from wardlens.plans import clinical, cohorts, dimensions, finance, flow, history, jobs, merge, network, pressure, quality, satisfaction
 from wardlens.plans import forecast as fc
 from wardlens.session import use_utc, work_root
 from wardlens.sources import Tables
 from wardlens.sources.tables import SCHEMAS, check_columns, table_path
+from wardlens.streaming import alerts, due
 from wardlens.streaming import flow as stream
 
 
@@ -321,6 +322,46 @@ def hospital_performance_matrix(spark: SparkSession, base_dir: str) -> DataFrame
     return dimensions.hospital_performance_matrix(t.hospital, t.financials, t.visits, t.staffing)
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fc.forecast_backtest(_tables(spark, base_dir).financials)
+
+
+def weak_margin_cost_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return finance.weak_margin_cost_pattern(t.financials, t.hospital)
+
+
+def chronic_risk_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return cohorts.chronic_risk_transitions(t.visits, t.patients)
+
+
+def crowding_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pressure.crowding_effect(_tables(spark, base_dir).visits)
+
+
+def burnout_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return pressure.burnout_cascade(t.staffing, t.visits, t.financials)
+
+
+def satisfaction_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return satisfaction.satisfaction_gap_profile(_tables(spark, base_dir).visits)
+
+
+def visit_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.visit_change_log(_tables(spark, base_dir).visits)
+
+
+def kpi_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.kpi_restatement(_tables(spark, base_dir).visits)
+
+
+def flow_log_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return history.flow_log_reconciliation(t.visits, t.flow_events)
+
+
 # Refresh jobs that write tables -------------------------------------------
 
 
@@ -372,6 +413,22 @@ def visit_analytics_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def star_schema_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = _out_dir(spark, base_dir, "star_schema_refresh")
+    return jobs.star_schema_refresh(spark, t.visits, t.staffing, t.financials, t.hospital, t.patients, out)
+
+
+def surge_staffing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return jobs.surge_staffing_plan(spark, t.visits, t.staffing, _out_dir(spark, base_dir, "surge_staffing_plan"))
+
+
+def satisfaction_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return satisfaction.satisfaction_model(t.visits, f"{_out_dir(spark, base_dir, 'satisfaction_model')}/model")
+
+
 # Live flow streams ---------------------------------------------------------
 
 
@@ -387,35 +444,34 @@ def _stream_run(spark: SparkSession, base_dir: str, job: str) -> stream.StreamRu
     return stream.StreamRun(sink=f"{out}/sink", checkpoint=f"{out}/checkpoint")
 
 
-def _run_stream(spark: SparkSession, base_dir: str, job: str, df: DataFrame) -> DataFrame:
+def _write_when_due(spark: SparkSession, base_dir: str, job: str, results, columns: str) -> DataFrame:
+    """Run an alert job over the stream and read what it has written so far."""
     run = _stream_run(spark, base_dir, job)
-    stream.run_to_parquet(df, run, name=None).awaitTermination()
-    return spark.read.schema(df.schema).parquet(run.sink)
+    due.write_when_due(_events(spark, base_dir), run, results).awaitTermination()
+    return spark.read.schema(columns).parquet(run.sink).drop("batch")
 
 
-def flow_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = _stream_run(spark, base_dir, "flow_event_ingest")
+def _ingested(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """All flow events that the stream has delivered, each once."""
+    run = _stream_run(spark, base_dir, job)
     stream.flow_event_ingest(_events(spark, base_dir), run).awaitTermination()
-    cols = SCHEMAS["flow_events"].fieldNames()
-    return spark.read.parquet(run.sink).select(*cols)
+    return spark.read.parquet(run.sink)
 
 
-def live_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = _stream_run(spark, base_dir, "live_occupancy")
-    stream.flow_event_ingest(_events(spark, base_dir), run).awaitTermination()
-    return stream.live_occupancy(spark.read.parquet(run.sink))
+def flow_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingested(spark, base_dir, "flow_event_ingest").select(*SCHEMAS["flow_events"].fieldNames())
 
 
-def untreated_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_stream(spark, base_dir, "untreated_alert", stream.untreated_alert_stream(_events(spark, base_dir)))
+def live_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.live_occupancy(_ingested(spark, base_dir, "live_occupancy"))
 
 
-def cardiac_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_stream(spark, base_dir, "cardiac_alert", stream.cardiac_alert_stream(_events(spark, base_dir)))
+def live_wait_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.live_wait_times(_ingested(spark, base_dir, "live_wait_times"))
 
 
-def live_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_stream(spark, base_dir, "live_kpis", stream.live_kpis_stream(_events(spark, base_dir)))
+def live_sla_breach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stream.live_sla_breach(_ingested(spark, base_dir, "live_sla_breach"))
 
 
 def live_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -425,21 +481,22 @@ def live_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(run.sink).select(*stream.ENRICHED_COLUMNS)
 
 
-def _flow_pairs(spark: SparkSession, base_dir: str):
-    """Run the shared visit event-pair stream; return the pairs table and its watermark."""
-    run = _stream_run(spark, base_dir, "flow_pairs")
-    df = stream.flow_pairs_stream(_events(spark, base_dir))
-    query = stream.run_to_parquet(df, run)
-    query.awaitTermination()
-    watermark = stream.record_watermark(spark, query, f"{run.sink}_watermark")
-    return spark.read.schema(df.schema).parquet(run.sink), watermark
+def untreated_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    columns = "visit_id long, hospital_id long, patient_id long, roomed_ts timestamp, deadline_ts timestamp"
+    return _write_when_due(spark, base_dir, "untreated_alert", alerts.untreated_alerts, columns)
+
 
+def cardiac_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    columns = "visit_id long, hospital_id long, severity int, roomed_ts timestamp, deadline_ts timestamp"
+    return _write_when_due(spark, base_dir, "cardiac_alert", alerts.cardiac_alerts, columns)
 
-def live_wait_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs, _ = _flow_pairs(spark, base_dir)
-    return stream.wait_times_from_pairs(pairs)
 
+def live_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    counts = ", ".join(f"{k} long" for k in stream.KINDS)
+    columns = f"hospital_id long, window_start timestamp, window_end timestamp, {counts}"
+    return _write_when_due(spark, base_dir, "live_kpis", alerts.hourly_counts, columns)
 
-def live_sla_breach(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs, watermark = _flow_pairs(spark, base_dir)
-    return stream.sla_breach_from_pairs(pairs, watermark)
+
+def live_critical_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    columns = "hospital_id long, window_start timestamp, metric string, visits long, value double, limit double, excess double"
+    return _write_when_due(spark, base_dir, "live_critical_alerts", alerts.critical_alerts, columns)

@@ -19,10 +19,7 @@ def build_session(
     The number of shuffle partitions is left to the cluster's settings unless
     it is given.
 
-    ``extra`` settings are applied last and override these. Stream state
-    stays in Spark's default state store, which is fastest while the state
-    (bounded by the watermark and the visit span) fits in executor memory;
-    for larger state pass the RocksDB provider in ``extra``.
+    ``extra`` settings are applied last and override these.
     """
     conf = {
         "spark.sql.adaptive.enabled": "true",
@@ -65,3 +62,9 @@ def work_root(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
