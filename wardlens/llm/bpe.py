@@ -3,15 +3,15 @@
 A text is split into pre-tokens ("words" here), and each of them is encoded for
 itself. Most of a corpus repeats the same words, so the work follows the words:
 
-1. Documents are taken in blocks. A block lists its distinct words, each with
-   the positions at which it stands.
-2. The lists are dealt by word. All blocks' entries of a word meet in one task,
-   which encodes it once.
-3. Ids and positions return to their block and are put in place.
-
-Very frequent words would bring a large part of all positions to one task;
-their lists are dealt over all tasks by block. Decoding joins the ids with the
-table of the tokens' bytes, which has the fixed size of the vocabulary.
+1. Documents are taken in blocks. A block lists its distinct words, and writes
+   its texts as the numbers of these words.
+2. The words are dealt by themselves, once per block. All blocks' entries of a
+   word meet in one task, which encodes it once.
+3. The ids return to their block and take the places of the numbers, which
+   went straight there.
+
+Decoding joins the ids with the table of the tokens' bytes, which has the fixed
+size of the vocabulary.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,6 @@ from wardlens.llm.packing import gather, pack, pack_texts, starts, unpack, unpac
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after which a block is closed.
 BLOCK_CHARS = 15_000_000
-#: A word with more than this share of a block's positions is dealt by block.
-FREQUENT_SHARE = 1 / 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,52 +59,45 @@ class _Block:
         self.ids.append(doc_id)
         self.chars += len(text or "") + 100
 
-    def rows(self, home: str, deals: int) -> Iterator[dict]:
-        """One row per deal with its words and their positions, and one with the documents."""
-        lengths = pack(np.array([len(c) for c in self.codes]))
-        yield {"home": home, "deal": zlib.crc32(home.encode()) % deals, "docs": self.ids, "lengths": lengths}
-        codes = np.concatenate(self.codes)
-        if not len(codes):
-            return
-        place = np.argsort(codes, kind="stable")
-        count = np.bincount(codes, minlength=len(self.words))
-        first = starts(count)
-        step = np.diff(place, prepend=0)
-        step[first[:-1]] = place[first[:-1]]
-        names = sorted(self.words)
-        number = np.fromiter((self.words[w] for w in names), np.int64, len(names))
-        deal = np.fromiter((zlib.crc32(w.encode()) for w in names), np.int64, len(names))
-        deal += np.where(count[number] > FREQUENT_SHARE * len(codes), zlib.crc32(home.encode()), 0)
-        deal %= deals
-        order = np.argsort(deal, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(deal[order])) + 1):
-            word = number[part]
-            yield {
-                "home": home,
-                "deal": int(deal[part[0]]),
-                "words": pack_texts([names[i] for i in part]),
-                "counts": pack(count[word]),
-                "steps": pack(gather(step, first[word], count[word])),
-            }
+    def rows(self, home: int, deals: int) -> Iterator[dict]:
+        """One row with the documents for the block itself, and one with words for each deal that has some.
+
+        Words are numbered in the order of these rows, so that a row's first number is enough.
+        """
+        deal = {w: zlib.crc32(w.encode()) % deals for w in self.words}
+        names = sorted(self.words, key=lambda w: (deal[w], w))
+        number = np.zeros(len(names), np.int64)
+        number[[self.words[w] for w in names]] = np.arange(len(names))
+        yield {
+            "to": home,
+            "docs": self.ids,
+            "lengths": pack(np.array([len(c) for c in self.codes])),
+            "codes": pack(number[np.concatenate(self.codes)]),
+        }
+        first = 0
+        for to, part in groupby(names, key=deal.get):
+            words = list(part)
+            yield {"to": to, "home": home, "first": first, "words": pack_texts(words)}
+            first += len(words)
 
 
 def _list_words(docs: DataFrame, deals: int) -> DataFrame:
-    """Blocks of documents as rows: home (the block), deal, then words with positions, or documents."""
+    """Rows for the blocks (``to`` is the block, below 0) and for the words' tasks (``to`` is the deal)."""
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"home string, deal int, docs array<{id_type}>, lengths binary, words binary, counts binary, steps binary"
+    schema = f"to long, home long, first long, docs array<{id_type}>, lengths binary, codes binary, words binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, task, number, block = regex.compile(PATTERN).findall, TaskContext.get().partitionId(), 0, _Block()
         kinds = None
 
         def close() -> Iterator[pa.RecordBatch]:
-            for row in block.rows(f"{task}-{number}", deals):
+            for row in block.rows(-1 - (task << 24 | number), deals):
                 yield pa.RecordBatch.from_pylist([row], schema=kinds)
 
         for b in batches:
             kinds = kinds or pa.schema(
-                [("home", pa.string()), ("deal", pa.int32()), ("docs", pa.list_(b.schema.field(0).type)), ("lengths", pa.binary())]
-                + [("words", pa.binary()), ("counts", pa.binary()), ("steps", pa.binary())]
+                [("to", pa.int64()), ("home", pa.int64()), ("first", pa.int64()), ("docs", pa.list_(b.schema.field(0).type))]
+                + [("lengths", pa.binary()), ("codes", pa.binary()), ("words", pa.binary())]
             )
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
                 block.add(doc_id, text.as_py(), split)
@@ -119,54 +111,48 @@ def _list_words(docs: DataFrame, deals: int) -> DataFrame:
 
 
 def _encode_words(listed: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Replace the words of each row by their ids (``sizes`` ids for each word); the rest stays."""
-    kept = ["home", "docs", "lengths", "counts", "steps"]
-    types = ", ".join(f"{c} {listed.schema[c].dataType.simpleString()}" for c in kept)
+    """The ids of each row's words, end to end, with their number for each word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         known: dict[str, list[int]] = {}
         for b in batches:
+            b = b.filter(b.column("words").is_valid())
             sizes, ids = [], []
             for data in b.column("words").to_pylist():
                 found = []
-                for w in unpack_texts(data) if data else ():
+                for w in unpack_texts(data):
                     code = known.get(w)
                     if code is None:
                         code = known[w] = encode(w)
                     found.append(code)
-                sizes.append(pack(np.fromiter(map(len, found), np.int64, len(found))) if data else None)
-                ids.append(pack(np.array([i for code in found for i in code])) if data else None)
-            columns = [*(b.column(c) for c in kept), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
-            yield pa.record_batch(columns, names=[*kept, "sizes", "ids"])
-
-    return listed.mapInArrow(run, f"{types}, sizes binary, ids binary")
-
-
-def _put_in_place(block: pa.Table) -> pa.Table:
-    """The documents of one block with their ids, from its rows in any order."""
-    rows = block.to_pylist()
-    documents = [r for r in rows if r["docs"] is not None]
-    lengths = np.concatenate([unpack(r["lengths"]) for r in documents])
-    word = np.full(lengths.sum(), -1, np.int64)
-    sizes, ids, seen = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for r in rows:
-        if r["steps"] is not None:
-            count, step = unpack(r["counts"]), unpack(r["steps"])
-            total, first = np.cumsum(step), starts(count)[:-1]
-            place = total - np.repeat(total[first] - step[first], count)
-            word[place] = np.repeat(np.arange(seen, seen + len(count)), count)
-            sizes.append(unpack(r["sizes"]))
-            ids.append(unpack(r["ids"]))
-            seen += len(count)
-    if len(documents) != 1 or (word < 0).any():
-        raise RuntimeError("a block's rows do not fit together: its documents changed order between two attempts")
-    sizes, ids = np.concatenate(sizes), np.concatenate(ids)
-    tokens = gather(ids, starts(sizes)[:-1][word], sizes[word]).astype(np.int32)
-    ends = starts(sizes[word])[starts(lengths)]
+                sizes.append(pack(np.fromiter(map(len, found), np.int64, len(found))))
+                ids.append(pack(np.array([i for code in found for i in code])))
+            columns = [b.column("home"), b.column("first"), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
+            yield pa.record_batch(columns, names=["home", "first", "sizes", "ids"])
+
+    return listed.mapInArrow(run, "home long, first long, sizes binary, ids binary")
+
+
+def _put_in_place(words: pa.Table, block: pa.Table) -> pa.Table:
+    """The documents of one block with their ids. Rows that went to a word's task have no block and give nothing."""
+    kind = block.schema.field("docs").type.value_type
+    documents = [r for r in block.to_pylist() if r["docs"] is not None] if block.num_rows and block["to"][0].as_py() < 0 else []
+    if not documents:
+        if words.num_rows:
+            raise RuntimeError("encoded words without their block")
+        return pa.table({"id": pa.array([], kind), "ids": pa.array([], pa.list_(pa.int32()))})
+    (documents,) = documents
+    rows = sorted(words.to_pylist(), key=lambda r: r["first"])
+    none = np.zeros(0, np.int64)
+    sizes, ids = (np.concatenate([none, *(unpack(r[c]) for r in rows)]) for c in ("sizes", "ids"))
+    codes, lengths = unpack(documents["codes"]), unpack(documents["lengths"])
+    if len(codes) and codes.max() >= len(sizes):
+        raise RuntimeError("a block's words do not fit: its documents changed order between two attempts")
+    tokens = gather(ids, starts(sizes)[:-1][codes], sizes[codes]).astype(np.int32)
+    ends = starts(sizes[codes])[starts(lengths)]
     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))
-    docs = pa.array(documents[0]["docs"], block.schema.field("docs").type.value_type)
-    return pa.table({"id": docs, "ids": lists})
+    return pa.table({"id": pa.array(documents["docs"], kind), "ids": lists})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,8 +165,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     deals = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = _list_words(slim, deals).repartition(deals, "deal")
-    blocks = _encode_words(listed, ranks).groupBy("home")
+    # Both uses read the same shuffled rows; each passes over the other's.
+    listed = _list_words(slim, deals).repartition(deals, "to")
+    blocks = _encode_words(listed, ranks).groupBy("home").cogroup(listed.groupBy("to"))
     id_type = slim.schema["id"].dataType.simpleString()
     return blocks.applyInArrow(_put_in_place, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
 
