@@ -87,7 +87,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     number = {label: k for k, label in enumerate(languages)}
     fit = [(number[y], w) for i, (y, w) in enumerate(sample) if i % 5]
     kept = [(number[y], w) for i, (y, w) in enumerate(sample) if not i % 5]
-    settings = Settings(classes=len(languages), grams=(1, 2, 3), most_words=60, rest=1.0, epochs=4)
+    settings = Settings(classes=len(languages), grams=(1, 2, 3), rest=1.0, epochs=4)
     out = LanguageModel(languages, SubwordModel.fit([w for _, w in fit], [y for y, _ in fit], settings))
     _calibrate(out, [w for _, w in kept], [y for y, _ in kept])
     return out

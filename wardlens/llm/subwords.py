@@ -39,7 +39,6 @@ class Settings:
     rest: float = 4.0
     epochs: int = 6
     rate: float = 0.5
-    most_words: int = 400
     seed: int = 7
 
 
@@ -119,9 +118,14 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 class SubwordModel:
     """A fitted classifier: per table row, what an n-gram adds to each class."""
 
+    #: Words whose scores a task keeps; the others are scored anew when they come up again.
+    KEPT_WORDS = 200_000
+
     def __init__(self, settings: Settings, table: np.ndarray, bias: np.ndarray):
         self.settings, self.table, self.bias = settings, table, bias
-        self._known: dict[str, np.ndarray] = {}
+        self.scale, self.shift = 1.0, 0.0
+        self._number: dict[str, int] = {}
+        self._score = np.zeros((0, settings.classes))
 
     @classmethod
     def fit(cls, texts: Sequence[Counter], labels: Sequence[int], settings: Settings) -> SubwordModel:
@@ -145,9 +149,6 @@ class SubwordModel:
                 part, weight = ids[i], weights[i]
                 if score is not None and len(part) > s.telling:
                     part = part[np.argpartition(score[part], -s.telling)[-s.telling :]]
-                elif len(part) > s.most_words:
-                    pick = rng.choice(len(part), s.most_words, replace=False)
-                    part, weight = part[pick], weight[pick]
                 rows, weight = words.bag(part, np.ones(len(part)) if s.telling else weight, s.rest)
                 mean = weight @ vectors[rows]
                 error = _softmax(mean @ layer + bias)
@@ -165,25 +166,50 @@ class SubwordModel:
         """Add the scores of words not met before."""
         rows, word = gram_rows(words, self.settings.grams, self.settings.rows)
         count = np.bincount(word, minlength=len(words))
-        for k in range(self.settings.classes):
-            total = np.bincount(word, self.table[rows, k], minlength=len(words)) / count
-            for w, x in zip(words, total.tolist()):
-                self._known.setdefault(w, []).append(x)
-
-    def probabilities(self, texts: Sequence[Counter]) -> np.ndarray:
-        """One row per text with the probability of each class."""
-        if len(self._known) > 500_000:  # bounds the memory of a long task
-            self._known = {}
-        known = self._known
-        self._learn(list({w for t in texts for w in t if w not in known}))
+        found = [np.bincount(word, self.table[rows, k], minlength=len(words)) / count for k in range(self.settings.classes)]
+        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
+        self._score = np.concatenate([self._score, np.column_stack(found)])
+
+    def _sums(self, texts: Sequence[Counter]) -> np.ndarray:
+        """One row per text with the score of each class."""
+        if len(self._number) > self.KEPT_WORDS:
+            self._number, self._score = {}, self._score[:0]
+        number = self._number
+        new = list({w for t in texts for w in t if w not in number})
+        if new:
+            self._learn(new)
         out = np.zeros((len(texts), self.settings.classes))
         for i, t in enumerate(texts):
             if not t:
                 continue
-            score = np.array([known[w] for w in t])
+            score = self._score[np.fromiter(map(number.__getitem__, t), np.int64, len(t))]
             weight = np.ones(len(t)) if self.settings.telling else np.sqrt(np.fromiter(t.values(), float, len(t)))
             if 0 < self.settings.telling < len(t):
                 part = np.argpartition(score[:, 1] - score[:, 0], -self.settings.telling)[-self.settings.telling :]
                 score, weight = score[part], weight[part]
             out[i] = weight @ score / (weight.sum() + self.settings.rest)
-        return _softmax(out + self.bias)
+        return out + self.bias
+
+    def probabilities(self, texts: Sequence[Counter]) -> np.ndarray:
+        """One row per text with the probability of each class."""
+        return _softmax(self._sums(texts) * self.scale + self.shift * np.arange(self.settings.classes))
+
+    def calibrate(self, texts: Sequence[Counter], labels: Sequence[int]) -> None:
+        """Scale and shift a model of two classes so that its probabilities fit texts kept back from training.
+
+        Logistic regression of the labels on the score. A few made-up labels of
+        either class on both sides keep it finite; without both classes nothing changes.
+        """
+        y = np.asarray(labels, float)
+        if not 0 < y.sum() < len(y):
+            return
+        sums = self._sums(texts)
+        x = np.column_stack([sums[:, 1] - sums[:, 0], np.ones(len(y))])
+        target = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
+        at = np.array([1.0, 0.0])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
+            slope = x.T @ (p - target) + 1e-3 * (at - [1, 0])
+            at -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), slope)
+        if np.isfinite(at).all() and at[0] > 0:
+            self.scale, self.shift = at

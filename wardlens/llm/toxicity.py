@@ -24,7 +24,9 @@ from wardlens.llm.subwords import Settings, SubwordModel, text_words
 SAMPLE_PER_CLASS = 2500
 #: Documents from this score on are called toxic.
 THRESHOLD = 0.7
-MODEL = Settings(classes=2, telling=4, rest=1.0, most_words=200)
+MODEL = Settings(classes=2, telling=4, rest=1.0)
+#: One in so many labelled documents is kept back to calibrate the score.
+CALIBRATION_SHARE = 5
 #: Documents scored together; bounds the memory of a task.
 BATCH = 512
 
@@ -37,7 +39,12 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = MODEL, per_cl
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     known = labels.filter(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     sample = sample_words(texts, known, per_class)
-    return SubwordModel.fit([w for _, w in sample], [y for y, _ in sample], settings)
+    kept = [i % CALIBRATION_SHARE == 0 for i in range(len(sample))]
+    learned = [x for x, k in zip(sample, kept) if not k]
+    model = SubwordModel.fit([w for _, w in learned], [y for y, _ in learned], settings)
+    held = [x for x, k in zip(sample, kept) if k]
+    model.calibrate([w for _, w in held], [y for y, _ in held])
+    return model
 
 
 def score(docs: DataFrame, model: SubwordModel) -> DataFrame:
