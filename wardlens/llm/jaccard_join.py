@@ -42,6 +42,9 @@ BLOCK_ROWS = 1024
 #: Shingles that a task deals out together.
 BATCH_SHINGLES = 2_000_000
 
+#: Parts of a deal whose shingles are counted one after the other, which bounds a task's memory.
+SLICES = 8
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SPLIT = re.compile(WORD_PATTERN).findall
 _UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -71,7 +74,7 @@ def _deal_shingles(docs: DataFrame, deals: int) -> DataFrame:
 
     ``docs`` has row (a number of its own for each row), id and text.
     """
-    numbers = ["deal", "row", "id", "size", "same"]
+    numbers = ["deal", "slice", "row", "id", "size", "same"]
     kinds = pa.schema([(c, pa.int64()) for c in numbers] + [("hashes", pa.binary()), ("owners", pa.binary())])
 
     def deal_out(rows: list[int], ids: list[int], sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -79,20 +82,20 @@ def _deal_shingles(docs: DataFrame, deals: int) -> DataFrame:
         same = [first.setdefault(s.tobytes(), r) if len(s) else r for r, s in zip(rows, sets)]
         size = np.array([len(s) for s in sets])
         none = pa.nulls(len(rows), pa.binary())
-        columns = [np.array(rows) % deals, rows, ids, size, same]
+        columns = [np.array(rows) % deals, np.full(len(rows), -1), rows, ids, size, same]
         yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns), none, none], schema=kinds)
         own = np.flatnonzero(np.array(rows) == np.array(same))
         hashes, owners = np.concatenate([sets[i] for i in own]), np.repeat(np.array(rows)[own], size[own])
         if not len(hashes):
             return
-        deal = hashes % deals
+        deal = hashes % deals * SLICES + hashes // deals % SLICES
         order = np.lexsort((hashes, deal))
         hashes, owners, deal = hashes[order], owners[order], deal[order]
         for part in np.split(np.arange(len(deal)), np.flatnonzero(np.diff(deal)) + 1):
             # The row's number is the least owner; the others are counted from it.
             low = int(owners[part].min())
             packed = pack(np.diff(hashes[part], prepend=0), 8), pack(owners[part] - low)
-            values = {"deal": int(deal[part[0]]), "row": low, "hashes": packed[0], "owners": packed[1]}
+            values = {"deal": int(deal[part[0]]) // SLICES, "slice": int(deal[part[0]]) % SLICES, "row": low, "hashes": packed[0], "owners": packed[1]}
             yield pa.RecordBatch.from_pylist([values], schema=kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +113,7 @@ def _deal_shingles(docs: DataFrame, deals: int) -> DataFrame:
             yield from deal_out(rows, ids, sets)
 
     schema = ", ".join(f"{c} long" for c in numbers) + ", hashes binary, owners binary"
-    return docs.mapInArrow(run, schema).repartition(deals, "deal")
+    return docs.mapInArrow(run, schema).repartition(deals, "deal").sortWithinPartitions("slice")
 
 
 def _count_shingles(dealt: DataFrame) -> DataFrame:
@@ -121,26 +124,35 @@ def _count_shingles(dealt: DataFrame) -> DataFrame:
     """
     names = ["row", "id", "size", "same", "code"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for b in batches:
-            docs = b.filter(b.column("size").is_valid())
-            yield pa.record_batch([*(docs.column(c) for c in names[:4]), pa.nulls(docs.num_rows, pa.int64())], names=names)
-            for low, code, owner in zip(*(b.column(c).to_pylist() for c in ("row", "hashes", "owners"))):
-                if code is not None:
-                    hashes.append(np.cumsum(unpack(code)))
-                    owners.append(unpack(owner) + low)
+    def count(hashes: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """The shared shingles of one slice, which holds all occurrences of its shingles."""
         code, owner = np.concatenate(hashes), np.concatenate(owners)
         order = np.argsort(code, kind="stable")
         code, owner = code[order], owner[order]
-        count = np.diff(np.append(np.flatnonzero(np.diff(code, prepend=-1)), len(code)))
-        frequency = np.repeat(count, count)
-        code = code | (np.minimum(frequency, 32_767) << 48)
+        times = np.diff(np.append(np.flatnonzero(np.diff(code, prepend=-1)), len(code)))
+        frequency = np.repeat(times, times)
         shared = np.flatnonzero(frequency > 1)
         shared = shared[np.argsort(owner[shared], kind="stable")]
-        for part in np.array_split(shared, len(shared) // 100_000 + 1):
+        code = code[shared] | (np.minimum(frequency[shared], 32_767) << 48)
+        for part in np.array_split(np.arange(len(shared)), len(shared) // 100_000 + 1):
             null = pa.nulls(len(part), pa.int64())
-            yield pa.record_batch([pa.array(owner[part]), null, null, null, pa.array(code[part])], names=names)
+            yield pa.record_batch([pa.array(owner[shared[part]]), null, null, null, pa.array(code[part])], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, owners, now = [], [], 0
+        for b in batches:
+            docs = b.filter(b.column("size").is_valid())
+            yield pa.record_batch([*(docs.column(c) for c in names[:4]), pa.nulls(docs.num_rows, pa.int64())], names=names)
+            rest = b.filter(b.column("size").is_null())
+            for part, low, code, owner in zip(*(rest.column(c) for c in ("slice", "row", "hashes", "owners"))):
+                if part.as_py() != now and hashes:
+                    yield from count(hashes, owners)
+                    hashes, owners = [], []
+                now = part.as_py()
+                hashes.append(np.cumsum(unpack(code.as_py())))
+                owners.append(unpack(owner.as_py()) + low.as_py())
+        if hashes:
+            yield from count(hashes, owners)
 
     return dealt.mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
