@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.components import components
 from wardlens.llm.packing import pack, unpack
-from wardlens.llm.words import WORD_PATTERN, word_hashes
+from wardlens.llm.words import WORD_PATTERN, unused_name, word_hashes
 
 SHINGLE_WORDS = 5
 #: Least similarity, in hundredths.
@@ -300,6 +300,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     repeated; ``docs`` should come from files or a checkpoint.
     """
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
-    kept = _grouped(docs, "doc_id", "text").groupBy("part").agg(first.alias("kept_row")).select("kept_row")
-    numbered = docs.withColumn("kept_row", F.monotonically_increasing_id())
-    return numbered.join(kept, "kept_row", "left_semi").select(*docs.columns)
+    number = unused_name("kept_row", docs.columns)
+    kept = _grouped(docs, "doc_id", "text").groupBy("part").agg(first.alias(number)).select(number)
+    numbered = docs.withColumn(number, F.monotonically_increasing_id())
+    return numbered.join(kept, number, "left_semi").select(*docs.columns)

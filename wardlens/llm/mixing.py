@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.words import word_count
+from wardlens.llm.words import unused_name, word_count
 
 #: Words of a block, and the least number of blocks that a source is cut into.
 BLOCK_WORDS = 128
@@ -250,5 +250,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     sizes = measured(docs)
     sources = plan_sources(source_sizes(sizes), weights, share)
     per_pass = mix(sizes, sources).groupBy("row_id", "pass").agg(F.sum("words").alias("words"))
-    uses = per_pass.join(sizes, "row_id").filter(2 * F.col("words") >= F.col("size")).select("row_id")
-    return docs.withColumn("row_id", F.monotonically_increasing_id()).join(uses, "row_id").select(*docs.columns)
+    uses = per_pass.join(sizes, "row_id").filter(2 * F.col("words") >= F.col("size"))
+    number = unused_name("row_id", docs.columns)
+    numbered = docs.withColumn(number, F.monotonically_increasing_id())
+    return numbered.join(uses.select(F.col("row_id").alias(number)), number).select(*docs.columns)
