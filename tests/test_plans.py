@@ -21,6 +21,7 @@ WRITING = {
 ONE_ROW_ATTACH = {
     "network_tiers", "quality_finance_quadrant", "system_kpis", "left_without_treatment",
     "visit_share", "volume_vs_breach", "deviation_from_network", "flow_log_reconciliation", "satisfaction_gap_profile",
+    "volume_forecast", "compliance_grid",
 }
 # Jobs about every column of the visit log.
 ALL_VISIT_COLUMNS = {"clean_visits", "visit_change_log"}
@@ -67,7 +68,7 @@ def test_visit_scans_read_only_needed_columns(spark, name):
         assert len(fields) < 17, f"{name} reads every visit column"
 
 
-@pytest.mark.parametrize("name", ["visit_share", "volume_vs_breach", "deviation_from_network"])
+@pytest.mark.parametrize("name", ["visit_share", "volume_vs_breach", "deviation_from_network", "compliance_grid"])
 def test_sites_are_not_gathered_in_one_task(spark, name):
     """A window without partition keys would bring every site to one task."""
     assert "windowspecdefinition(specifiedwindowframe" not in _plan(spark, name)
@@ -80,3 +81,7 @@ def test_filters_reach_the_scan(spark):
     register = _scans(_plan(spark, "readmission_by_chronic_condition"), "patients")
     assert register and "IsNotNull(patient_id)" in register[0][1]
     assert set(register[0][0]) == {"patient_id", "chronic_condition", "registered_at"}
+
+
+def test_finance_checks_read_the_facts_once(spark):
+    assert len(_scans(_plan(spark, "integrity_check"), "financials")) == 1

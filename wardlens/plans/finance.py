@@ -364,46 +364,34 @@ def diagnosis(
 def integrity_check(financials: DataFrame, hospital: DataFrame) -> DataFrame:
     """Data-quality counts on the finance facts, one row per check, zero when clean.
 
-    Work is one aggregate to site-month grain; every check reads that small
-    table, and orphans are found by an anti join of site rows, not fact rows.
+    The facts are read once: summed per site-month, then per site, where all
+    checks can be told, and then over all sites.
     """
-    sm = financials.groupBy("hospital_id", "year", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.count("revenue").alias("n_revenue")
-    )
-    known = hospital.select("hospital_id")
-    sites = sm.groupBy("hospital_id").agg(F.sum("n").alias("n"))
-    orphans = sites.join(known, "hospital_id", "left_anti").agg(
-        F.lit("orphan_rows").alias("check"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_affected"),
-    )
-    dups = sm.filter(F.col("month").isNotNull() & (F.col("n") > 1)).agg(
-        F.lit("duplicate_site_months").alias("check"),
-        F.count(F.lit(1)).cast("bigint").alias("count"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_affected"),
-    )
-    null_month = sm.filter(F.col("month").isNull()).agg(
-        F.lit("null_month_rows").alias("check"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_affected"),
-    )
-    null_rev = sm.agg(
-        F.lit("null_revenue_rows").alias("check"),
-        F.coalesce(F.sum(F.col("n") - F.col("n_revenue")), F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce(F.sum(F.col("n") - F.col("n_revenue")), F.lit(0)).cast("bigint").alias("rows_affected"),
-    )
+    dated = F.col("month").isNotNull()
+    repeated = dated & (F.col("n") > 1)
     idx = F.col("year") * 12 + F.col("month")
-    span = (
-        sm.filter(F.col("month").isNotNull())
-        .groupBy("hospital_id")
-        .agg((F.max(idx) - F.min(idx) + 1 - F.count(F.lit(1))).alias("missing"))
+    months = financials.groupBy("hospital_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.count("revenue").alias("n_revenue")
     )
-    missing = span.agg(
-        F.lit("missing_site_months").alias("check"),
-        F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("count"),
-        F.lit(0).cast("bigint").alias("rows_affected"),
+    sites = months.groupBy("hospital_id").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.when(repeated, 1)).alias("repeated_months"),
+        F.sum(F.when(repeated, F.col("n"))).alias("repeated_rows"),
+        F.sum(F.when(~dated, F.col("n"))).alias("undated_rows"),
+        F.sum(F.col("n") - F.col("n_revenue")).alias("no_revenue_rows"),
+        (F.max(F.when(dated, idx)) - F.min(F.when(dated, idx)) + 1 - F.count(F.when(dated, 1))).alias("missing_months"),
     )
-    return orphans.unionByName(dups).unionByName(null_month).unionByName(null_rev).unionByName(missing)
+    known = hospital.select("hospital_id", F.lit(True).alias("known")).distinct()
+    checks = {
+        "orphan_rows": (F.when(F.col("known").isNull(), F.col("rows")),) * 2,
+        "duplicate_site_months": ("repeated_months", "repeated_rows"),
+        "null_month_rows": ("undated_rows", "undated_rows"),
+        "null_revenue_rows": ("no_revenue_rows", "no_revenue_rows"),
+        "missing_site_months": ("missing_months", F.lit(0)),
+    }
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    rows = [F.struct(F.lit(k).alias("check"), total(n).alias("count"), total(m).alias("rows_affected")) for k, (n, m) in checks.items()]
+    return sites.join(known, "hospital_id", "left").agg(F.array(*rows).alias("r")).select(F.inline("r"))
 
 
 def margin_operations_correlation(financials: DataFrame) -> DataFrame:

@@ -17,11 +17,6 @@ from wardlens.operators.current import clean_current_visits, current_visits
 from wardlens.operators.totals import with_totals
 from wardlens.plans.flow import breach_pct
 
-def _all_rows() -> Window:
-    """Window over every row of a (small, already aggregated) frame."""
-    return Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _mortality(outcome: str = "outcome") -> Column:
     """Share of non-null outcomes that are 'died'."""
     return F.avg(died(outcome).cast("double"))
@@ -245,22 +240,19 @@ def distinct_patients_approx(visits: DataFrame, precision: int = params.DISTINCT
     )
 
 
-def _complete_months(monthly: DataFrame) -> DataFrame:
-    """Add m3 (latest complete month index) from the latest arrival over all rows.
+def _complete_months(monthly: DataFrame, cur: DataFrame) -> DataFrame:
+    """Site-month rows with m3, the latest complete month of the network's current visits.
 
     A month is complete when the latest arrival lies on or after its last day.
-    ``monthly`` has one row per (site, month) with ``m`` and ``last_arrival``.
     """
-    latest = F.max("last_arrival").over(_all_rows())
-    latest_day = F.to_date(latest)
-    m_latest = month_index(latest)
-    m3 = F.when(latest_day >= F.last_day(latest_day), m_latest).otherwise(m_latest - 1)
-    return monthly.withColumn("m3", m3)
+    latest = F.to_date(F.max("arrival_ts"))
+    complete = F.when(latest >= F.last_day(latest), 0).otherwise(1)
+    return with_totals(monthly, cur.agg((month_index(latest) - complete).alias("m3")))
 
 
 def _site_month(cur: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     return cur.groupBy("hospital_id", month_index("arrival_ts").alias("m")).agg(
-        F.count(F.lit(1)).alias("n"), F.max("arrival_ts").alias("last_arrival"), *(extra or [])
+        F.count(F.lit(1)).alias("n"), *(extra or [])
     )
 
 
@@ -274,7 +266,8 @@ def _drift_counts() -> list[Column]:
 
 def volume_forecast(visits: DataFrame) -> DataFrame:
     """Per site: visits in the last three complete months, mean drift, next month, rank."""
-    sm = _complete_months(_site_month(current_visits(visits)))
+    cur = current_visits(visits)
+    sm = _complete_months(_site_month(cur), cur)
     recent = sm.filter(F.col("m").between(F.col("m3") - 2, F.col("m3")))
     v = recent.groupBy("hospital_id").agg(*_drift_counts())
     drift = (F.col("v3") - F.col("v1")) / 2.0
@@ -308,7 +301,7 @@ def compliance_grid(visits: DataFrame, **weights) -> DataFrame:
         F.count(F.when(measured, 1)).alias("n_rule"),
         F.count(F.when(measured & (pred == (F.col("satisfied") == 1)), 1)).alias("ok_rule"),
     ]
-    sm = _complete_months(_site_month(cur, extra))
+    sm = _complete_months(_site_month(cur, extra), cur)
     g = sm.groupBy("hospital_id").agg(
         *[F.sum(c).alias(c) for c in ("n_wait", "b_wait", "n_delay", "b_delay", "n_rule", "ok_rule")],
         F.max("max_score").alias("max_score"),
