@@ -101,6 +101,12 @@ def test_staff_for_next_winter(table):
     assert next(r for r in got if r[1:3] == (2026, 1))[3:6] == (6, 3.0, 18.0)
 
 
+def test_surge_against_the_same_weekday(table):
+    counts = {0: 4, 7: 4, 14: 4, 21: 4, 28: 8, 35: 8, 50: 90, 56: 16, 63: 12}  # no visits on days 42 and 49
+    visits = [visit(1000 * d + k, T0 + d * DAY) for d, n in counts.items() for k in range(n)]
+    assert rows_of(pressure.surge_days(table("visits", visits))) == [(1, (T0 + 56 * DAY).date(), 16, 4.0, 4.0)]
+
+
 def test_weak_hospitals_share_a_pattern(table):
     site = lambda i, margin, staff: {"hospital_id": i, "profit_margin": Decimal(margin), "operational_cost": Decimal(100), "staffing_cost": Decimal(staff)}
     money = table("financials", [site(1, "0.1", 60), site(2, "0.1", 70), site(3, "0.16", 40), site(9, "0.1", 1)])

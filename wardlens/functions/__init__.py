@@ -2,7 +2,6 @@
 
 from wardlens.functions.expr import (
     died,
-    flag_any,
     keyword_hit,
     label_or_unknown,
     month_index,
@@ -19,7 +18,6 @@ from wardlens.functions.expr import (
 
 __all__ = [
     "died",
-    "flag_any",
     "keyword_hit",
     "label_or_unknown",
     "month_index",

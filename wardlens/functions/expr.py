@@ -103,13 +103,6 @@ def keyword_hit(text: Column | str, keywords: Iterable[str]) -> Column:
     return F.coalesce(hit.cast("int"), F.lit(0))
 
 
-def flag_any(*flags: Column) -> Column:
-    out = flags[0] == 1
-    for f in flags[1:]:
-        out = out | (f == 1)
-    return out
-
-
 def risk_score(
     severity: Column | str = "severity",
     icu: Column | str = "icu_flag",

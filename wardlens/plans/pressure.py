@@ -121,3 +121,21 @@ def surge_staffing_plan(visits: DataFrame, staffing: DataFrame) -> DataFrame:
         "needed_headcount",
         (F.col("needed_headcount") - F.col("headcount")).alias("extra_headcount"),
     )
+
+
+def surge_days(visits: DataFrame, weeks: int = 8, limit: float = 3.0) -> DataFrame:
+    """Days on which a site took in far more patients than on the same weekday of the ``weeks`` before.
+
+    The score, twice the difference of the square roots, varies by about 1 by
+    chance at small and large sites alike. A day is judged once the site has a
+    full history for it; dates without visits count 0.
+    """
+    number = F.unix_date("day")
+    days = current_visits(visits).groupBy("hospital_id", F.to_date("arrival_ts").alias("day")).agg(F.count(F.lit(1)).alias("visits"))
+    before = Window.partitionBy("hospital_id", number % 7).orderBy(number).rangeBetween(-7 * weeks, -7)
+    first = F.min(number).over(Window.partitionBy("hospital_id"))
+    judged = days.select(
+        "*", (number - first >= 7 * weeks).alias("judged"), (F.coalesce(F.sum("visits").over(before), F.lit(0)) / F.lit(weeks)).alias("expected")
+    )
+    score = F.lit(2.0) * (F.sqrt("visits") - F.sqrt("expected"))
+    return judged.filter("judged").select("hospital_id", "day", "visits", "expected", score.alias("surge_score")).filter(F.col("surge_score") > limit)

@@ -340,6 +340,10 @@ def crowding_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return pressure.crowding_effect(_tables(spark, base_dir).visits)
 
 
+def surge_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pressure.surge_days(_tables(spark, base_dir).visits)
+
+
 def burnout_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return pressure.burnout_cascade(t.staffing, t.visits, t.financials)
