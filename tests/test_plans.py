@@ -16,12 +16,13 @@ WRITING = {
     "visit_log_ingest", "financials_load", "flow_event_ingest", "untreated_alert", "cardiac_alert", "live_kpis",
     "live_enrich", "live_wait_times", "live_sla_breach", "live_occupancy", "live_critical_alerts",
     "star_schema_refresh", "surge_staffing_plan", "satisfaction_model",
+    "staff_reallocation", "executive_dashboard_refresh", "readmission_model",
 }
 # Jobs that attach a one-row global aggregate to their rows (a broadcast of exactly one row).
 ONE_ROW_ATTACH = {
     "network_tiers", "quality_finance_quadrant", "system_kpis", "left_without_treatment",
     "visit_share", "volume_vs_breach", "deviation_from_network", "flow_log_reconciliation", "satisfaction_gap_profile",
-    "volume_forecast", "compliance_grid",
+    "volume_forecast", "compliance_grid", "kpi_breakpoint", "risk_score_validation", "triage_note_terms",
 }
 # Jobs about every column of the visit log.
 ALL_VISIT_COLUMNS = {"clean_visits", "visit_change_log"}
@@ -68,7 +69,7 @@ def test_visit_scans_read_only_needed_columns(spark, name):
         assert len(fields) < 17, f"{name} reads every visit column"
 
 
-@pytest.mark.parametrize("name", ["visit_share", "volume_vs_breach", "deviation_from_network", "compliance_grid"])
+@pytest.mark.parametrize("name", ["visit_share", "volume_vs_breach", "deviation_from_network", "compliance_grid", "kpi_breakpoint", "case_mix_mortality"])
 def test_sites_are_not_gathered_in_one_task(spark, name):
     """A window without partition keys would bring every site to one task."""
     assert "windowspecdefinition(specifiedwindowframe" not in _plan(spark, name)

@@ -88,6 +88,15 @@ CROWDING_SLICE_MINUTES = 360
 # Visits before this time (UTC) train the satisfaction model, later ones are scored.
 SATISFACTION_CUT = dt.datetime(2025, 4, 1)
 
+# Visits before this time (UTC) train the readmission model, later ones are scored.
+READMISSION_CUT = dt.datetime(2025, 3, 1)
+
+# A site's mortality stands out when it is this many chance spreads off the expected one.
+MORTALITY_SPREADS = 3.0
+
+# Action cards: mortality beyond this multiple of the network's calls for intervention.
+INTERVENTION_MULTIPLE = 2
+
 # Labels and buckets of the acuity in the star schema.
 SEVERITY_LABELS = {1: "Low", 2: "Medium", 3: "Urgent", 4: "Resus"}
 SEVERITY_BUCKETS = {1: "Lower", 2: "Lower", 3: "High", 4: "High"}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens import params
 from wardlens.functions import died, keyword_hit, label_or_unknown, risk_score, safe_div
 from wardlens.operators.current import clean_current_visits, current_visits
+from wardlens.operators.totals import with_totals
 
 
 def note_flags(df: DataFrame, note: str = "triage_note", keywords: dict | None = None) -> DataFrame:
@@ -140,3 +141,24 @@ def satisfaction_classifier(
         safe_div(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
         safe_div(F.col("tp").cast("double"), F.col("tp") + F.col("fn")).alias("recall"),
     )
+
+
+def triage_note_terms(visits: DataFrame, keywords: dict | None = None) -> DataFrame:
+    """Words and word pairs of triage notes with the ICU rate of their visits, and how many of them no keyword list flags.
+
+    A term counts once per visit. ``lift`` compares its ICU rate with that of all
+    visits whose note has a word.
+    """
+    keywords = keywords or params.CLINICAL_KEYWORDS
+    flagged = F.greatest(*[keyword_hit("triage_note", words) for words in keywords.values()])
+    words = F.regexp_extract_all(F.lower("triage_note"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    notes = current_visits(visits).select(
+        words.alias("words"), (1 - flagged).alias("unflagged"), (F.col("icu_flag") == 1).cast("double").alias("icu")
+    ).filter(F.size("words") > 0)
+    pairs = F.zip_with(F.slice("words", F.lit(1), F.size("words") - 1), F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    terms = notes.select(F.explode(F.array_union("words", pairs)).alias("term"), "unflagged", "icu").groupBy("term").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("unflagged").alias("unflagged_visits"), F.avg("icu").alias("icu_rate")
+    )
+    return with_totals(terms, notes.agg(F.avg("icu").alias("overall"))).select(
+        "term", "visits", "unflagged_visits", "icu_rate", safe_div("icu_rate", "overall").alias("lift")
+    )

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens import params
-from wardlens.functions import round_half_up, safe_div, quarter_label
+from wardlens.functions import died, quarter_label, round_half_up, safe_div, trim_blank
+from wardlens.operators.current import current_visits
+from wardlens.operators.ranking import rank_largest_first
 from wardlens.operators.totals import with_totals
 
 MONEY_COLUMNS = [
@@ -537,3 +539,68 @@ def weak_margin_cost_pattern(financials: DataFrame, hospital: DataFrame, weak_li
         )
 
     return names.agg(F.array(*[compared(*p) for p in COST_PARTS.items()]).alias("r")).select(F.inline("r"))
+
+
+def margin_bridge(financials: DataFrame) -> DataFrame:
+    """Change of each site's margin from one year to the next, split into staffing, emergency, ICU and other cost.
+
+    Only months reported in both years are compared. A positive effect raised the
+    margin. Exact repeats count once; both versions of a restated month count.
+    """
+    sums = ["revenue", "operational_cost", *COST_PARTS.values()]
+    rows = financials.filter("month is not null and revenue is not null").distinct()
+    monthly = rows.groupBy("hospital_id", "year", "month").agg(*[F.sum(c).alias(c) for c in sums])
+    # Each month serves its own year and, as the year before, the next one.
+    both = monthly.withColumn("lag", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("year", F.col("year") + F.col("lag"))
+    side = lambda c, lag: F.sum(F.when(F.col("lag") == lag, F.col(c)))
+    names = [(c, lag) for c in sums for lag in (0, 1)]
+    months = both.groupBy("hospital_id", "year", "month").agg(F.count(F.lit(1)).alias("n"), *[side(c, lag).alias(f"{c}_{lag}") for c, lag in names])
+    years = months.filter("n = 2").groupBy("hospital_id", "year").agg(
+        F.count(F.lit(1)).cast("int").alias("months"), *[F.sum(f"{c}_{lag}").cast("double").alias(f"{c}_{lag}") for c, lag in names]
+    )
+    share = lambda c, lag: safe_div(f"{c}_{lag}", f"revenue_{lag}")
+    effects = {part: share(c, 1) - share(c, 0) for part, c in COST_PARTS.items()}
+    other = share("operational_cost", 1) - share("operational_cost", 0)
+    for effect in effects.values():
+        other = other - effect
+    return years.filter("revenue_0 <> 0 and revenue_1 <> 0").select(
+        "hospital_id",
+        "year",
+        "months",
+        (1 - share("operational_cost", 1)).alias("prior_margin"),
+        (1 - share("operational_cost", 0)).alias("margin"),
+        *[effect.alias(f"{part}_effect") for part, effect in effects.items()],
+        other.alias("other_effect"),
+    )
+
+
+def action_cards(financials: DataFrame, visits: DataFrame, multiple: int = params.INTERVENTION_MULTIPLE) -> DataFrame:
+    """What management should do about each site, with the measure that calls for it and its priority.
+
+    A site far above the network's mortality needs intervention, one below its
+    margin a recovery plan, one above its readmissions better aftercare; a site
+    with none of these is a model for the others. Measures are compared as
+    decimals of nine places, so equal distances share a priority.
+    """
+    exact = lambda c: F.round(c, 9).cast(T.DecimalType(20, 9))
+    money = [exact(decimal_mean(F.sum(c), F.count(c))).alias(n) for n, c in (("margin", "profit_margin"), ("readmission", "readmission_rate"))]
+    outcomes = current_visits(visits).select("hospital_id", died(trim_blank("outcome")).cast("long").alias("death"))
+    deaths = [F.sum("death").alias("deaths"), F.count("death").alias("known")]
+    by_site = outcomes.groupBy("hospital_id").agg(*deaths)
+    mortality = lambda: exact(safe_div(F.sum("deaths"), F.sum("known"))).alias("mortality")
+    sites = financials.groupBy("hospital_id").agg(*money).join(by_site.groupBy("hospital_id").agg(mortality()), "hospital_id", "full")
+    network = with_totals(financials.agg(*money), by_site.agg(mortality()))
+    compared = with_totals(sites, network.select(*[F.col(c).alias(f"network_{c}") for c in network.columns]))
+
+    card = lambda action, c: F.struct(F.lit(action).alias("action"), F.col(c).alias("value"), F.col(f"network_{c}").alias("network_value"))
+    needs = F.array_compact(
+        F.array(
+            F.when(F.col("mortality") > multiple * F.col("network_mortality"), card("Emergency Intervention", "mortality")),
+            F.when(F.col("margin") < F.col("network_margin"), card("Financial Recovery", "margin")),
+            F.when(F.col("readmission") > F.col("network_readmission"), card("Post-Acute Care", "readmission")),
+        )
+    )
+    model = F.when(F.col("margin").isNotNull() & F.col("readmission").isNotNull(), F.array(card("Replicate Model", "margin")))
+    cards = compared.select("hospital_id", F.explode(F.when(F.size(needs) > 0, needs).otherwise(model)).alias("card")).select("hospital_id", "card.*")
+    ranked = rank_largest_first(cards.withColumn("distance", F.abs(F.col("value") - F.col("network_value"))), "distance", "priority", ["action"])
+    return ranked.select("hospital_id", "action", *[F.col(c).cast("double").alias(c) for c in ("value", "network_value")], "priority")

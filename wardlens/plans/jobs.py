@@ -148,6 +148,14 @@ def visit_log_ingest(
     return kept.select(*VISIT_COLUMNS)
 
 
+def _clustered_by_visit(spark: SparkSession, visits: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """``visits`` written as a table bucketed by visit_id, so that per-visit work on it needs no shuffle."""
+    buckets = params.VISIT_BUCKETS or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"wardlens_{name}_" + hashlib.sha1(out_dir.encode()).hexdigest()[:12]
+    visits.write.mode("overwrite").bucketBy(buckets, "visit_id").option("path", f"{out_dir}/{name}").saveAsTable(table)
+    return spark.table(table)
+
+
 def visit_analytics_refresh(
     spark: SparkSession, visits: DataFrame, patients: DataFrame, hospital: DataFrame, out_dir: str
 ) -> DataFrame:
@@ -159,16 +167,7 @@ def visit_analytics_refresh(
     shuffle; the results, independent of each other, are written concurrently,
     and the compliance grid read back is returned.
     """
-    clean = quality.clean_visits(visits)
-    buckets = params.VISIT_BUCKETS or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = "wardlens_clean_visits_" + hashlib.sha1(out_dir.encode()).hexdigest()[:12]
-    (
-        clean.write.mode("overwrite")
-        .bucketBy(buckets, "visit_id")
-        .option("path", f"{out_dir}/clean_visits")
-        .saveAsTable(table)
-    )
-    cv = spark.table(table)
+    cv = _clustered_by_visit(spark, quality.clean_visits(visits), out_dir, "clean_visits")
     outputs = {
         "clinical_flags": clinical.clinical_flags(cv),
         "triage_alignment": clinical.triage_alignment(cv),
@@ -220,3 +219,31 @@ def surge_staffing_plan(spark: SparkSession, visits: DataFrame, staffing: DataFr
     """Write the staffing plan of the next twelve months, replacing the earlier one, and return it."""
     _write(pressure.surge_staffing_plan(visits, staffing), f"{out_dir}/plan")
     return spark.read.parquet(f"{out_dir}/plan")
+
+
+def staff_reallocation(spark: SparkSession, visits: DataFrame, staffing: DataFrame, hospital: DataFrame, out_dir: str) -> DataFrame:
+    """Write the plan of staff moves between sites, replacing the earlier one, and return it."""
+    _write(pressure.staff_reallocation(visits, staffing, hospital), f"{out_dir}/plan")
+    return spark.read.parquet(f"{out_dir}/plan")
+
+
+def executive_dashboard_refresh(
+    spark: SparkSession, hospital: DataFrame, financials: DataFrame, staffing: DataFrame, visits: DataFrame, out_dir: str
+) -> DataFrame:
+    """Write the data of the three management pages, replacing the earlier ones, and return the action cards per site."""
+    current = _clustered_by_visit(spark, current_visits(visits.drop("triage_note")), out_dir, "current_visits")
+    pages = {
+        "page_1/kpis": network.system_kpis(current, financials),
+        "page_1/performance_matrix": dimensions.hospital_performance_matrix(hospital, financials, current, staffing),
+        "page_1/archetypes": finance.archetype_matrix(financials, hospital),
+        "page_1/critical_alerts": network.critical_alerts(current),
+        "page_2/burnout_overtime": dimensions.burnout_overtime(staffing),
+        "page_2/visits_by_severity": network.seasonal_profile(current),
+        "page_2/chronic_icu_demand": network.chronic_icu_demand(current),
+        "page_2/outcomes": network.outcome_distribution(current),
+        "page_3/quality_finance": finance.quality_finance_quadrant(financials),
+        "page_3/satisfaction_trend": network.satisfaction_trend(current),
+        "page_3/action_cards": finance.action_cards(financials, current),
+    }
+    _write_all(pages, out_dir)
+    return spark.read.parquet(f"{out_dir}/page_3/action_cards")

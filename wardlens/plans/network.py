@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import params
-from wardlens.functions import died, label_or_unknown, month_index, risk_score, safe_div
+from wardlens.functions import died, label_or_unknown, month_index, non_negative, risk_score, safe_div, trim_blank
 from wardlens.operators.current import clean_current_visits, current_visits
+from wardlens.operators.ranking import rank_largest_first
 from wardlens.operators.totals import with_totals
 from wardlens.plans.flow import breach_pct
 
-def _mortality(outcome: str = "outcome") -> Column:
+def _mortality(outcome: Column | str = "outcome") -> Column:
     """Share of non-null outcomes that are 'died'."""
     return F.avg(died(outcome).cast("double"))
 
@@ -183,7 +184,7 @@ def critical_alerts(visits: DataFrame, rules=params.ALERT_RULES) -> DataFrame:
     long = long.select("hospital_id", "r.*").withColumn(
         "excess", F.abs(F.col("value") - F.col("limit")) / F.abs(F.col("limit"))
     )
-    return long.withColumn("alert_rank", F.rank().over(Window.orderBy(F.col("excess").desc())).cast("int"))
+    return rank_largest_first(long, "excess", "alert_rank")
 
 
 def hospital_month_visits(visits: DataFrame) -> DataFrame:
@@ -264,12 +265,16 @@ def _drift_counts() -> list[Column]:
     ]
 
 
-def volume_forecast(visits: DataFrame) -> DataFrame:
-    """Per site: visits in the last three complete months, mean drift, next month, rank."""
+def recent_volumes(visits: DataFrame) -> DataFrame:
+    """Per site with any, visits in the last three complete months: v1, v2 and v3, the latest."""
     cur = current_visits(visits)
     sm = _complete_months(_site_month(cur), cur)
-    recent = sm.filter(F.col("m").between(F.col("m3") - 2, F.col("m3")))
-    v = recent.groupBy("hospital_id").agg(*_drift_counts())
+    return sm.filter(F.col("m").between(F.col("m3") - 2, F.col("m3"))).groupBy("hospital_id").agg(*_drift_counts())
+
+
+def volume_forecast(visits: DataFrame) -> DataFrame:
+    """Per site: visits in the last three complete months, mean drift, next month, rank."""
+    v = recent_volumes(visits)
     drift = (F.col("v3") - F.col("v1")) / 2.0
     out = v.select(
         "hospital_id",
@@ -280,7 +285,7 @@ def volume_forecast(visits: DataFrame) -> DataFrame:
         (F.col("v3") + drift).alias("forecast_next"),
         (F.col("v1") + F.col("v2") + F.col("v3")).alias("volume_3m"),
     )
-    return out.withColumn("volume_rank", F.rank().over(Window.orderBy(F.col("volume_3m").desc())).cast("int"))
+    return rank_largest_first(out, "volume_3m", "volume_rank")
 
 
 def compliance_grid(visits: DataFrame, **weights) -> DataFrame:
@@ -381,3 +386,52 @@ def arrival_pattern(visits: DataFrame) -> DataFrame:
         "avg_delay_minutes",
         "wait_breach_pct",
     )
+
+
+def kpi_breakpoint(visits: DataFrame, least_months: int = 3) -> DataFrame:
+    """The month that best splits each site's monthly wait, delay, satisfaction and mortality into a before and an after.
+
+    ``explained`` is the part of the series' variation that the split accounts
+    for. Both parts have at least ``least_months`` months; incomplete months and
+    series without variation are left out. A series has one row per month, so the
+    sums over its parts are short.
+    """
+    cur = current_visits(visits)
+    kpis = {
+        "wait": F.avg(non_negative("wait_time_minutes")),
+        "delay": F.avg(non_negative("treatment_delay_minutes")),
+        "satisfaction": F.avg(non_negative("satisfaction")),
+        "mortality": _mortality(trim_blank("outcome")),
+    }
+    monthly = _complete_months(_site_month(cur, [v.alias(k) for k, v in kpis.items()]), cur).filter("m <= m3")
+    pairs = F.array(*[F.struct(F.lit(k).alias("metric"), F.round(k, 9).alias("value")) for k in kpis])
+    series = monthly.select("hospital_id", "m", F.inline(pairs)).filter("value is not null")
+
+    whole = Window.partitionBy("hospital_id", "metric")
+    in_order = whole.orderBy("m")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    value = F.col("value")
+    splits = series.select(
+        "hospital_id",
+        "metric",
+        "m",
+        F.count(value).over(earlier).alias("n1"),
+        F.count(value).over(whole).alias("n"),
+        F.avg(value).over(earlier).alias("before"),
+        F.avg(value).over(whole.orderBy(F.col("m").desc())).alias("after"),
+        F.var_pop(value).over(whole).alias("variance"),
+        (F.max(value).over(whole) > F.min(value).over(whole)).alias("varies"),
+    ).filter(F.col("varies") & (F.col("n1") >= least_months) & (F.col("n") - F.col("n1") >= least_months))
+    # Variation between the two parts, as a share of the whole.
+    between = F.col("n1") * (F.col("n") - F.col("n1")) / (F.col("n") * F.col("n")) * F.pow(F.col("before") - F.col("after"), 2)
+    splits = splits.withColumn("explained", between / F.col("variance"))
+    best = F.max_by(F.struct("m", "before", "after", "explained"), F.struct(F.round("explained", 9), -F.col("m")))
+    return splits.groupBy("hospital_id", "metric").agg(best.alias("b")).select(
+        "hospital_id",
+        "metric",
+        F.floor(F.col("b.m") / 12).cast("int").alias("year"),
+        (F.col("b.m") % 12 + 1).cast("int").alias("month"),
+        "b.before",
+        "b.after",
+        "b.explained",
+    )

@@ -9,6 +9,7 @@ from wardlens import params
 from wardlens.functions import died, month_index, non_negative, safe_div, trim_blank
 from wardlens.operators.current import current_visits
 from wardlens.operators.totals import with_totals
+from wardlens.plans.network import recent_volumes
 
 
 def crowding_effect(
@@ -139,3 +140,36 @@ def surge_days(visits: DataFrame, weeks: int = 8, limit: float = 3.0) -> DataFra
     )
     score = F.lit(2.0) * (F.sqrt("visits") - F.sqrt("expected"))
     return judged.filter("judged").select("hospital_id", "day", "visits", "expected", score.alias("surge_score")).filter(F.col("surge_score") > limit)
+
+
+def staff_reallocation(visits: DataFrame, staffing: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Which sites lend how many staff to which sites of their region, to follow the expected growth in visits.
+
+    A region's staff are shared out by headcount times expected growth. The
+    spare staff of a region form one line in order of site, and so do its open
+    places; each stretch of the two lines between neighbouring ends belongs to one
+    pair of sites. So no pairs are tried out, and only one row per site is sorted
+    in each region.
+    """
+    monthly = F.struct("year", "month", "submitted_at", "headcount")
+    heads = staffing.groupBy("hospital_id").agg(F.max(monthly).getField("headcount").alias("headcount"))
+    volume = recent_volumes(visits).filter("v3 > 0").select("hospital_id", F.greatest(F.lit(0.0), 1.5 - 0.5 * F.col("v1") / F.col("v3")).alias("growth"))
+    sites = hospital.select("hospital_id", "region").join(volume, "hospital_id").join(heads.filter("headcount > 0"), "hospital_id")
+
+    region = Window.partitionBy("region")
+    weight = F.col("headcount") * F.col("growth")
+    target = weight * safe_div(F.sum("headcount").over(region), F.sum(weight).over(region))
+    moves = sites.select("region", "hospital_id", F.round(F.col("headcount") - target, 6).alias("spare"))
+    moves = moves.select("region", "hospital_id", (F.col("spare") > 0).alias("lends"), F.floor(F.abs("spare")).alias("staff")).filter("staff > 0")
+    line = F.sum("staff").over(Window.partitionBy("region", "lends").orderBy("hospital_id"))
+    ends = moves.withColumn("end", line).groupBy("region", "end").agg(
+        F.max(F.when(F.col("lends"), F.col("hospital_id"))).alias("from"), F.max(F.when(~F.col("lends"), F.col("hospital_id"))).alias("to")
+    )
+    backwards = region.orderBy(F.col("end").desc())
+    stretches = ends.select(
+        "region",
+        F.last("from", ignorenulls=True).over(backwards).alias("from_hospital_id"),
+        F.last("to", ignorenulls=True).over(backwards).alias("to_hospital_id"),
+        (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("staff"),
+    )
+    return stretches.filter("from_hospital_id is not null and to_hospital_id is not null")

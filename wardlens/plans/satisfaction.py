@@ -4,15 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import params
 from wardlens.functions import label_or_unknown, valid_severity
+from wardlens.operators import logistic
 from wardlens.operators.current import current_visits
 from wardlens.operators.totals import with_totals
 
@@ -30,19 +27,12 @@ _FEATURES = {
 
 def train_satisfaction_model(surveyed: DataFrame, path: str) -> None:
     """Fit a logistic regression of ``satisfied`` on current visits and save it with its feature steps."""
-    features = ", ".join(f"double({e}) AS f_{name}" for name, e in _FEATURES.items())
-    steps = [
-        SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"f_{name}" for name in _FEATURES], outputCol="features"),
-        LogisticRegression(labelCol="satisfied", regParam=1e-4, maxIter=50),
-    ]
-    Pipeline(stages=steps).fit(surveyed).write().overwrite().save(path)
+    logistic.train(surveyed, "satisfied", _FEATURES, path)
 
 
 def score_satisfaction(visits: DataFrame, path: str) -> DataFrame:
     """Each visit with ``probability``, the chance that its patient will be satisfied, by a saved model."""
-    scored = PipelineModel.load(path).transform(visits)
-    return scored.select(*visits.columns, vector_to_array("probability")[1].alias("probability"))
+    return logistic.score(visits, path)
 
 
 def satisfaction_model(visits: DataFrame, path: str, cut: dt.datetime = params.SATISFACTION_CUT) -> DataFrame:

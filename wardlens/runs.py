@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.plans import clinical, cohorts, dimensions, finance, flow, history, jobs, merge, network, pressure, quality, satisfaction
+from wardlens.plans import clinical, cohorts, dimensions, finance, flow, history, jobs, merge, network, outcomes, pressure, quality, satisfaction
 from wardlens.plans import forecast as fc
 from wardlens.session import use_utc, work_root
 from wardlens.sources import Tables
@@ -366,6 +366,26 @@ def flow_log_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.flow_log_reconciliation(t.visits, t.flow_events)
 
 
+def margin_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return finance.margin_bridge(_tables(spark, base_dir).financials)
+
+
+def kpi_breakpoint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.kpi_breakpoint(_tables(spark, base_dir).visits)
+
+
+def case_mix_mortality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.case_mix_mortality(_tables(spark, base_dir).visits)
+
+
+def risk_score_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.risk_score_validation(_tables(spark, base_dir).visits)
+
+
+def triage_note_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clinical.triage_note_terms(_tables(spark, base_dir).visits)
+
+
 # Refresh jobs that write tables -------------------------------------------
 
 
@@ -433,6 +453,22 @@ def satisfaction_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return satisfaction.satisfaction_model(t.visits, f"{_out_dir(spark, base_dir, 'satisfaction_model')}/model")
 
 
+def staff_reallocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return jobs.staff_reallocation(spark, t.visits, t.staffing, t.hospital, _out_dir(spark, base_dir, "staff_reallocation"))
+
+
+def executive_dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = _out_dir(spark, base_dir, "executive_dashboard_refresh")
+    return jobs.executive_dashboard_refresh(spark, t.hospital, t.financials, t.staffing, t.visits, out)
+
+
+def readmission_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return outcomes.readmission_model(spark, t.visits, t.patients, _out_dir(spark, base_dir, "readmission_model"))
+
+
 # Live flow streams ---------------------------------------------------------
 
 
