@@ -86,8 +86,15 @@ def risk_score_validation(visits: DataFrame, **weights) -> DataFrame:
     )
 
 
+#: Visits a day over the last quarter, and the part of the day that is left after the arrival.
+_DAILY = "((before_90 + 0.5) / 100)"
+_REST_OF_DAY = "(1 - (hour(arrival_ts) * 60 + minute(arrival_ts)) / 1440)"
+
 #: What is known at discharge: the patient's earlier visits, register entry and this visit.
+#: Patients who come several times a day mostly return on the same day, which is no readmission.
 _RETURN_FEATURES = {
+    "not_today": f"exp(-{_DAILY} * {_REST_OF_DAY})",
+    "later_this_month": f"exp(-{_DAILY} * {_REST_OF_DAY}) * (1 - exp(-30 * {_DAILY}))",
     "last_month": "ln(1 + before_30)",
     "last_quarter": "ln(1 + before_90)",
     "last_year": "ln(1 + before_365)",
