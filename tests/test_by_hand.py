@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from wardlens.plans import cohorts, finance, forecast, history, jobs, pressure, satisfaction
+from wardlens.operators.ranking import rank_largest_first
+from wardlens.plans import clinical, cohorts, finance, forecast, history, jobs, network, outcomes, pressure, satisfaction
 from wardlens.sources.tables import SCHEMAS
 
 M = dt.timedelta(minutes=1)
@@ -151,3 +152,70 @@ def test_satisfaction_model_is_saved_and_uses_only_early_facts(spark, table, tmp
     changed = table("visits", [r | {"satisfied": 1, "satisfaction": 1.0, "outcome": "Died", "complaint_flag": 1} for r in rows])
     again = satisfaction.score_satisfaction(changed.filter("arrival_ts >= timestamp'2025-04-01'"), str(tmp_path / "model"))
     assert {r.visit_id: r.probability for r in again.collect()} == {r.visit_id: r.probability for r in got}
+
+
+def test_ranks_share_ties_and_put_nulls_last(spark):
+    rows = [("a", 8.0), ("a", 8.0), ("a", 7.99), ("a", 0.001), ("a", 0.0), ("a", None), ("b", 1.0)]
+    got = rank_largest_first(spark.createDataFrame(rows, "g string, x double"), "x", "place", ["g"])
+    assert rows_of(got) == sorted([("a", 8.0, 1), ("a", 8.0, 1), ("a", 7.99, 3), ("a", 0.001, 4), ("a", 0.0, 5), ("a", None, 6), ("b", 1.0, 1)], key=str)
+
+
+def test_margin_change_by_cost_part(table):
+    def month(year, m, revenue, cost, staff):
+        return {"hospital_id": 1, "year": year, "month": m, "revenue": revenue and Decimal(revenue), "operational_cost": Decimal(cost),
+                "staffing_cost": Decimal(staff), "emergency_department_cost": Decimal(10), "icu_cost": Decimal(0)}
+
+    rows = [month(2024, 1, 100, 80, 50), month(2024, 1, 100, 80, 50), month(2025, 1, 200, 150, 80), month(2025, 2, 900, 1, 1), month(2024, 2, None, 1, 1)]
+    (got,) = finance.margin_bridge(table("financials", rows)).collect()
+    assert tuple(got)[:3] == (1, 2025, 1) and tuple(got)[3:] == pytest.approx((0.2, 0.25, 0.1, 0.05, 0.0, -0.1))
+
+
+def test_month_that_splits_the_waits(table):
+    waits = {1: 10, 2: 10, 3: 10, 4: 30, 5: 30, 6: 30, 7: 99}  # July is not complete
+    rows = [visit(m, dt.datetime(2024, m, 28), wait_time_minutes=float(w), treatment_delay_minutes=5.0) for m, w in waits.items()]
+    rows.append(visit(8, dt.datetime(2024, 6, 2), wait_time_minutes=-500.0))
+    assert rows_of(network.kpi_breakpoint(table("visits", rows))) == [(1, "wait", 2024, 4, 10.0, 30.0, pytest.approx(1.0))]
+
+
+def test_deaths_against_case_mix(table):
+    mild, grave = {"severity": 1, "icu_flag": 0, "emergency_flag": 0}, {"severity": 4, "icu_flag": 1, "emergency_flag": 1}
+    rows = [visit(i, hospital_id=i % 2, outcome=" DIED " if i == 1 else "Home", **grave) for i in range(4)]
+    rows += [visit(9, hospital_id=7, outcome="Home", **mild), visit(10, outcome=" ", **grave), visit(11, outcome="Died", **grave | {"severity": 0})]
+    got = {r.hospital_id: tuple(r)[1:] for r in outcomes.case_mix_mortality(table("visits", rows)).collect()}
+    spread = 0.375**0.5 / 0.5
+    assert got == {0: (2, 0, 0.5, 0.0, pytest.approx(spread), "as expected"), 1: (2, 1, 0.5, 2.0, pytest.approx(spread), "as expected"), 7: (1, 0, 0.0, None, None, "as expected")}
+
+
+def test_alarm_limits_of_the_risk_score(table):
+    flags = {"icu_flag": 0, "emergency_flag": 0}
+    rows = [visit(1, severity=3, outcome="Died", **flags), visit(2, severity=3, outcome="Home", **flags), visit(3, severity=1, outcome="Home", treatment_delay_minutes=61.0, **flags)]
+    got = rows_of(outcomes.risk_score_validation(table("visits", rows)))
+    assert got == [(2.7, 3, 1, 1.0, 0.0, pytest.approx(1 / 3), 0.75, 0.75), (3.6, 2, 1, 1.0, 0.5, 0.5, 0.75, 0.75)]
+
+
+def test_terms_of_triage_notes(table):
+    rows = [visit(1, icu_flag=1, triage_note="Severe COUGH, severe\n cough"), visit(2, icu_flag=0, triage_note="severe burn"), visit(3, icu_flag=1, triage_note=" ?"), visit(4, icu_flag=1)]
+    got = {r.term: tuple(r)[1:] for r in clinical.triage_note_terms(table("visits", rows)).collect()}
+    assert got == {"severe": (2, 1, 0.5, 1.0), "cough": (1, 0, 1.0, 2.0), "severe cough": (1, 0, 1.0, 2.0), "cough severe": (1, 0, 1.0, 2.0), "burn": (1, 1, 0.0, 0.0), "severe burn": (1, 1, 0.0, 0.0)}
+
+
+def test_staff_follow_growth_within_their_region(spark, table, tmp_path):
+    # Visits of January and March: sites 1 and 2 shrink, 3 and 4 grow, 5 is alone in its region.
+    counts = {1: (2, 1), 2: (2, 1), 3: (1, 1), 4: (1, 1), 5: (1, 9)}
+    days = [(site, dt.datetime(2025, month, 31)) for site, pair in counts.items() for month, n in zip((1, 3), pair) for _ in range(n)]
+    visits = table("visits", [visit(i, at, hospital_id=site) for i, (site, at) in enumerate(days)])
+    staff = table("staffing", [{"hospital_id": i, "year": 2025, "month": 1, "submitted_at": T0, "headcount": 10} for i in counts])
+    sites = table("hospital", [{"hospital_id": i, "region": "x" if i < 5 else "y"} for i in counts])
+    # Shares of 0.5 and 1 per head make targets of 6.67 and 13.33, so each site lends or takes 3.
+    assert rows_of(jobs.staff_reallocation(spark, visits, staff, sites, str(tmp_path))) == [("x", 1, 3, 3), ("x", 2, 4, 3)]
+
+
+def test_readmission_model_scores_every_late_visit(spark, table, tmp_path):
+    rng = random.Random(3)
+    rows = [visit(1000 * p + k, dt.datetime(2024, 6, 1) + rng.randrange(360 * 24) * dt.timedelta(hours=1), patient_id=p) for p in range(1, 80) for k in range(1 + p % 12)]
+    rows += [visit(1, dt.datetime(2025, 3, 2), patient_id=500), visit(2, dt.datetime(2025, 4, 1), patient_id=500), visit(3, dt.datetime(2025, 4, 1, 5), patient_id=500),
+             visit(4, dt.datetime(2025, 5, 31), patient_id=501), visit(5, dt.datetime(2025, 4, 2), patient_id=None)]
+    got = {r.visit_id: r for r in outcomes.readmission_model(spark, table("visits", rows), table("patients", [{"patient_id": 500, "registered_at": T0}]), str(tmp_path)).collect()}
+    assert set(got) == {r["visit_id"] for r in rows if r["arrival_ts"] >= dt.datetime(2025, 3, 1) and r["patient_id"]}
+    assert all(0 <= r.probability <= 1 for r in got.values())
+    assert [got[i].readmitted for i in (1, 2, 3, 4)] == [1, 0, 0, None]
