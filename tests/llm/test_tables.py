@@ -91,6 +91,18 @@ def test_blocked_templates_do_not_speak_for_other_hosts(spark):
     assert len(rows) == len(pages) and all((r.verdict == "block") == (r.host == "a.org") for r in rows)
 
 
+def test_small_hosts_and_folders_without_labels(spark):
+    slug = lambda n: "".join(chr(97 + int(d)) for d in str(n))
+    rules = [urls.Rule("a.org/spam/b", "block"), urls.Rule("a.org/bad/", "block"), urls.Rule("b.org/spam/", "block"), urls.Rule("c.org/x/ok", "allow")]
+    paths = [f"a.org/spam/{slug(n)}" for n in range(100, 130)] + [f"a.org/spam/zz{c}" for c in "fgh"]  # word slugs, most of them blocked
+    paths += [f"a.org/bad/{n}" for n in range(40)] + ["a.org/good/one"]  # a folder without labels on a mostly blocked host
+    paths += [f"b.org/spam/{n}" for n in range(40)] + ["c.org/spam/one", "c.org/x/ok"]  # the same folder on another host
+    table = spark.createDataFrame([(i, f"http://{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    rows = {r.host + r.path: r for r in urls.judge_urls(table, rules).collect()}
+    assert len(rows) == len(paths) and rows["a.org/spam/zzf"].template == "/spam/*"
+    assert {p for p, r in rows.items() if r.rule is None and r.verdict == "block"} == {f"a.org/spam/zz{c}" for c in "fgh"}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     sources = ["a"] * 300 + ["b"] * 40 + ["c"] * 60 + [None] * 30

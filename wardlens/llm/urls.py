@@ -2,12 +2,12 @@
 
 The tree has a node per host and path prefix. Variable segments of a path
 become wildcards: numbers by their form, other segments where they are one of
-many among their siblings. Each template collects how many of its URLs the
-rules block or allow. Branches of a host whose shares do not differ
-significantly are merged and speak for each other. A template is rejected if
-its smoothed share of blocked URLs is high. Only labels of its own host count:
-what a path holds on one host says nothing about another, so templates without
-labels are allowed.
+many among their siblings. Each node collects how many of its URLs the rules
+block or allow. Siblings whose shares do not differ significantly are merged
+and speak for each other. A template is rejected if its share of blocked URLs,
+smoothed towards that of the folders above it, is high. Only labels of its own
+host count: what a path holds on one host says nothing about another. The host
+as a whole is too little evidence to reject a folder that has no labels.
 
 Only DataFrame functions are used. URLs are counted per template first, so all
 later steps work on counts. Each level of the tree reads the one above it
@@ -28,9 +28,14 @@ from wardlens.llm.words import ascii_lower
 DEPTH = 4
 #: A segment stays literal if it has at least this share of its parent's URLs.
 LEAST_SHARE = 0.01
+#: Among more siblings than this, it must also have this many times their mean number of URLs.
+FEW_SIBLINGS = 20
+STANDS_OUT = 3.0
 #: Branches merge if their shares of blocked URLs differ by fewer standard errors.
 SIMILAR_ERRORS = 2.0
-#: Weight of the neutral prior (one half), in URLs, and the smoothed share from which a template is rejected.
+#: How far the prior of a node moves from one half towards the share of its host or of the folder above it.
+HOST_TRUST, FOLDER_TRUST = 0.5, 0.8
+#: Weight of the prior, in URLs, and the smoothed share from which a template is rejected.
 PRIOR_WEIGHT = 5.0
 REJECT_SHARE = 0.8
 
@@ -83,16 +88,17 @@ def generalise(counts: DataFrame) -> DataFrame:
     """Turn segments that are one of many under their parent into wildcards, level by level.
 
     ``counts`` has host, raw (segments) and n. Adds ``template``, the segments
-    joined by slashes.
+    joined by slashes, and ``nodes``, the templates from the host's root down to it.
     """
-    out = counts.withColumn("template", F.lit(""))
+    out = counts.withColumn("template", F.lit("")).withColumn("nodes", F.array("template"))
     for level in range(DEPTH):
         child = F.get("raw", F.lit(level))
         seen = out.filter(child.isNotNull()).groupBy("host", "template", child.alias("child")).agg(F.sum("n").alias("own"))
-        parent = seen.groupBy("host", "template").agg(F.sum("own").alias("all"))
+        parent = seen.groupBy("host", "template").agg(F.sum("own").alias("all"), F.count("*").alias("siblings"))
         kept = (
             seen.join(parent, ["host", "template"])
             .filter(F.col("own") >= LEAST_SHARE * F.col("all"))
+            .filter((F.col("siblings") <= FEW_SIBLINGS) | (F.col("own") * F.col("siblings") >= STANDS_OUT * F.col("all")))
             .select("host", "template", "child", F.lit(True).alias("literal"))
         )
         named = F.when(child.isNull(), F.lit("")).when(F.col("literal"), F.concat(F.lit("/"), child)).otherwise("/*")
@@ -100,43 +106,58 @@ def generalise(counts: DataFrame) -> DataFrame:
             out.withColumn("child", child)
             .join(kept, ["host", "template", "child"], "left")
             .withColumn("template", F.concat("template", named))
-            .select(*counts.columns, "template")
+            .select(*counts.columns, "template", F.array_union("nodes", F.array("template")).alias("nodes"))
             .checkpoint()
         )
     return out
 
 
-def merge_similar(templates: DataFrame) -> DataFrame:
-    """Pool the labels of a host's branches that do not differ significantly from their siblings.
+def merge_similar(nodes: DataFrame) -> DataFrame:
+    """Pool the labels of siblings that do not differ significantly from the rest of their siblings.
 
-    ``templates`` has host, template, labelled and blocked. Adds ``pool_labelled``
-    and ``pool_blocked``: the labels of all merged branches of the host for a
-    merged branch, a template's own for one that stands apart.
+    ``nodes`` has host, parent, node, labelled and blocked. Adds ``pool_labelled``
+    and ``pool_blocked``: the labels of all merged siblings for a merged node, its
+    own for one that stands apart or has no labels.
     """
-    whole = templates.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
-    out = templates.join(whole, "host")
-    others = F.col("host_labelled") - F.col("labelled")
+    family = nodes.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+    out = nodes.join(family, ["host", "parent"])
+    others = F.col("all_labelled") - F.col("labelled")
     share = F.try_divide(F.col("blocked"), F.col("labelled"))
-    rest = F.try_divide(F.col("host_blocked") - F.col("blocked"), others)
-    pooled = (F.col("host_blocked") + 1) / (F.col("host_labelled") + 2)
+    rest = F.try_divide(F.col("all_blocked") - F.col("blocked"), others)
+    pooled = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
     error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), F.col("labelled")) + F.try_divide(F.lit(1.0), others)))
     similar = F.coalesce(F.abs(share - rest) < SIMILAR_ERRORS * error, F.lit(False))
-    out = out.withColumn("group", F.when(similar, F.lit("")).otherwise(F.col("template")))
-    pools = out.groupBy("host", "group").agg(F.sum("labelled").alias("pool_labelled"), F.sum("blocked").alias("pool_blocked"))
-    return out.join(pools, ["host", "group"]).select(*templates.columns, "pool_labelled", "pool_blocked")
+    out = out.withColumn("group", F.when(similar, F.lit("")).otherwise(F.col("node")))
+    pools = out.groupBy("host", "parent", "group").agg(F.sum("labelled").alias("pool_labelled"), F.sum("blocked").alias("pool_blocked"))
+    return out.join(pools, ["host", "parent", "group"]).select(*nodes.columns, "pool_labelled", "pool_blocked")
+
+
+def smoothed_share(path: Column) -> Column:
+    """Share of blocked URLs at the end of ``path``, the nodes from the host's root down, each smoothed towards the one above."""
+
+    def descend(above: Column, node: Column) -> Column:
+        trust = F.when(node["level"] == 0, 0.0).when(node["level"] == 1, HOST_TRUST).otherwise(FOLDER_TRUST)
+        prior = 0.5 + trust * (above - 0.5)
+        return (node["pool_blocked"] + PRIOR_WEIGHT * prior) / (node["pool_labelled"] + PRIOR_WEIGHT)
+
+    return F.aggregate(path, F.lit(0.5).cast("double"), descend)
 
 
 def judge_templates(counts: DataFrame) -> DataFrame:
     """``purity`` per host and raw segments: the smoothed share of blocked URLs of its template.
 
-    ``counts`` has host, raw, n, labelled and blocked. The share is taken over the
-    labels of the template's own host and smoothed towards one half.
+    ``counts`` has host, raw, n, labelled and blocked. Only labels of the
+    template's own host are used.
     """
     named = generalise(counts.checkpoint())
     labels = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    merged = merge_similar(named.groupBy("host", "template").agg(*labels))
-    purity = (F.col("pool_blocked") + PRIOR_WEIGHT / 2) / (F.col("pool_labelled") + PRIOR_WEIGHT)
-    judged = merged.select("host", "template", purity.alias("purity"))
+    templates = named.groupBy("host", "template", "nodes").agg(*labels)
+    steps = templates.select("host", "template", "nodes", "labelled", "blocked", F.posexplode("nodes").alias("level", "node"))
+    # The root has no parent; no node is called ":".
+    steps = steps.withColumn("parent", F.when(F.col("level") > 0, F.get("nodes", F.col("level") - 1)).otherwise(":"))
+    merged = merge_similar(steps.groupBy("host", "parent", "node").agg(*labels)).drop("labelled", "blocked")
+    path = F.array_sort(F.collect_list(F.struct("level", "pool_labelled", "pool_blocked")))
+    judged = steps.join(merged, ["host", "parent", "node"]).groupBy("host", "template").agg(smoothed_share(path).alias("purity"))
     return named.join(judged, ["host", "template"]).select("host", "raw", "template", "purity")
 
 
