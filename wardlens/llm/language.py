@@ -81,15 +81,16 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageM
     """A model from the text and the non-null lang of ``docs`` (doc_id, text, lang)."""
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("label"))
     sample = sample_words(rows, rows.select("id", "label"), per_language)
-    languages = sorted({label for label, _ in sample})
+    languages = sorted(set(sample.labels))
     if not languages:
         return LanguageModel([], None)
     number = {label: k for k, label in enumerate(languages)}
-    fit = [(number[y], w) for i, (y, w) in enumerate(sample) if i % 5]
-    kept = [(number[y], w) for i, (y, w) in enumerate(sample) if not i % 5]
+    labels = [number[label] for label in sample.labels]
+    kept = range(0, len(sample), 5)
+    learned = [i for i in range(len(sample)) if i not in kept]
     settings = Settings(classes=len(languages), grams=(1, 2, 3), rest=1.0, epochs=4)
-    out = LanguageModel(languages, SubwordModel.fit([w for _, w in fit], [y for y, _ in fit], settings))
-    _calibrate(out, [w for _, w in kept], [y for y, _ in kept])
+    out = LanguageModel(languages, SubwordModel.fit((sample[i][1] for i in learned), [labels[i] for i in learned], settings))
+    _calibrate(out, [sample[i][1] for i in kept], [labels[i] for i in kept])
     return out
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,12 +37,36 @@ def chosen_rows(labels: DataFrame, per_class: int) -> DataFrame:
     return ranked.filter(F.col("n") <= per_class).select("id", "label")
 
 
-def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[object, Counter]]:
+class WordSample(Sequence):
+    """Labels with the counts of all words of their texts, in the order of the ids.
+
+    The counts stay in Arrow arrays, a fraction of the size of as many dicts; an
+    entry becomes a Counter when it is asked for.
+    """
+
+    def __init__(self, rows: pa.Table):
+        """``rows`` has id, label, words and n, a row for each text."""
+        rows = rows.sort_by("id").combine_chunks()
+        self.labels = rows["label"].to_pylist()
+        self._words, self._n = rows["words"], rows["n"]
+
+    def __len__(self) -> int:
+        return len(self.labels)
+
+    def __getitem__(self, i: int) -> tuple[object, Counter]:
+        return self.labels[i], Counter(dict(zip(self._words[i].as_py(), self._n[i].as_py())))
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Sequence) and list(self) == list(other)
+
+
+def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> WordSample:
     """Labels with the counts of all words of their texts, at most ``per_class`` texts of each label.
 
     ``docs`` has id and text, ``labels`` has id and label. The rows are chosen
     by a hash of the id, so reruns agree; null labels and ids take no part. Only
-    the chosen ids are broadcast.
+    the chosen ids are broadcast. The sample arrives in one job, however many
+    partitions it lies in.
     """
     chosen = chosen_rows(labels, per_class)
 
@@ -56,8 +80,4 @@ def sample_words(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tup
     kinds = {f.name: f.dataType.simpleString() for f in labels.schema}
     schema = f"id {kinds['id']}, label {kinds['label']}, words array<string>, n array<int>"
     rows = docs.select("id", "text").join(F.broadcast(chosen), "id").mapInPandas(count, schema)
-    out = [
-        (r["id"], r["label"], Counter(dict(zip(map(sys.intern, r["words"]), r["n"]))))
-        for r in rows.dropDuplicates(["id"]).toLocalIterator()
-    ]
-    return [(label, words) for _, label, words in sorted(out, key=lambda r: r[0])]
+    return WordSample(rows.dropDuplicates(["id"]).toArrow())

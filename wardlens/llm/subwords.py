@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,20 +128,23 @@ class SubwordModel:
         self._score = np.zeros((0, settings.classes))
 
     @classmethod
-    def fit(cls, texts: Sequence[Counter], labels: Sequence[int], settings: Settings) -> SubwordModel:
+    def fit(cls, texts: Iterable[Counter], labels: Sequence[int], settings: Settings) -> SubwordModel:
         """Fit vectors and softmax together by stochastic gradient descent (Adagrad steps).
 
-        Without texts the model gives every class the same probability.
+        The texts are read once, one at a time. Without texts the model gives
+        every class the same probability.
         """
         s, rng = settings, np.random.default_rng(settings.seed)
         vectors = rng.normal(0, 0.1, (s.rows, s.width)).astype(np.float32)
         layer = rng.normal(0, 0.1, (s.width, s.classes)).astype(np.float32)
         bias = np.zeros(s.classes, np.float32)
         seen, seen_layer = np.full(s.rows, 1e-8, np.float32), np.full(layer.shape, 1e-8, np.float32)
-        names = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
+        names: dict[str, int] = {}
+        ids, weights = [], []
+        for t in texts:
+            ids.append(np.fromiter((names.setdefault(w, len(names)) for w in t), np.int64, len(t)))
+            weights.append(np.sqrt(np.fromiter(t.values(), float, len(t))))
         words = _Words(list(names), s)
-        ids = [np.fromiter((names[w] for w in t), np.int64, len(t)) for t in texts]
-        weights = [np.sqrt(np.fromiter(t.values(), float, len(t))) for t in texts]
         for epoch in range(s.epochs):
             # The first rounds find the telling words, the others tell them apart.
             score = words.scores(vectors @ layer) if s.telling and epoch > 1 else None

@@ -39,11 +39,10 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = MODEL, per_cl
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     known = labels.filter(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     sample = sample_words(texts, known, per_class)
-    kept = [i % CALIBRATION_SHARE == 0 for i in range(len(sample))]
-    learned = [x for x, k in zip(sample, kept) if not k]
-    model = SubwordModel.fit([w for _, w in learned], [y for y, _ in learned], settings)
-    held = [x for x, k in zip(sample, kept) if k]
-    model.calibrate([w for _, w in held], [y for y, _ in held])
+    kept = range(0, len(sample), CALIBRATION_SHARE)
+    learned = [i for i in range(len(sample)) if i not in kept]
+    model = SubwordModel.fit((sample[i][1] for i in learned), [sample.labels[i] for i in learned], settings)
+    model.calibrate([sample[i][1] for i in kept], [sample.labels[i] for i in kept])
     return model
 
 

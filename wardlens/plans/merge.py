@@ -13,10 +13,13 @@ appends one row (version, folder, greatest loaded_at merged) to the ``_commits``
 log. A run resumes at that loaded_at, itself included, so visits that reach the
 log later on a day already begun are merged by the next run. A version folder
 written without its log row (a stop between the two writes) is simply written
-again. Version folders superseded within the same run are removed.
+again.
 
-A commit rewrites the whole target and merges ``commit_batches`` consecutive
-batches, so a backfill takes one rewrite per so many days and a daily run one.
+A commit merges ``commit_batches`` consecutive batches. The last one of a run
+writes the whole target; those before it write only the newest rows of their own
+batches, which readers merge with the last whole version. So a backfill of any
+number of days shuffles and writes every row twice at most, and a stop after any
+commit loses nothing. Folders superseded within the same run are removed.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("loaded_to", T.TimestampType()),
         T.StructField("batches", T.IntegerType()),
+        T.StructField("whole", T.BooleanType()),
     ]
 )
 
@@ -64,6 +68,26 @@ def last_commit(spark: SparkSession, target_dir: str):
     return spark.read.schema(COMMIT_SCHEMA).parquet(log_path).orderBy(F.col("version").desc()).first()
 
 
+def target_folders(spark: SparkSession, target_dir: str) -> list[str]:
+    """The folders that make up the target: its last whole version and the batches committed since."""
+    log_path = f"{target_dir}/_commits"
+    if not _exists(spark, log_path):
+        return []
+    # Logs without the column are of targets whose every version is whole.
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(log_path).withColumn("whole", F.coalesce("whole", F.lit(True)))
+    last = log.filter("whole").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+    return [r.path for r in log.filter(F.col("version") >= last).orderBy("version").collect()]
+
+
+def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """The target as of its last commit, or None for a new target."""
+    folders = target_folders(spark, target_dir)
+    if not folders:
+        return None
+    rows = spark.read.parquet(*folders).select(*VISIT_COLUMNS)
+    return rows if len(folders) == 1 else latest_rows(rows, "visit_id", "loaded_at")
+
+
 def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Target after merging one batch (or several consecutive ones): latest loaded_at per visit."""
     rows = batch.select(*VISIT_COLUMNS)
@@ -103,24 +127,25 @@ def visit_incremental_merge(
     """
     head = last_commit(spark, target_dir)
     version = head.version if head else 0
-    current_path = head.path if head else None
-    pending = pending_rows(visits, spark.read.parquet(current_path) if head else None, head.loaded_to if head else None)
+    folders = target_folders(spark, target_dir)
+    pending = pending_rows(visits, spark.read.parquet(*folders) if head else None, head.loaded_to if head else None)
     batches = batch_bounds(pending, width)
-    groups = [batches[i : i + commit_batches] for i in range(0, len(batches), commit_batches)]
+    groups = [batches[i : i + commit_batches] for i in range(0, len(batches), commit_batches)][:max_commits]
     made_here: list[str] = []
-    for group in groups[:max_commits]:
+    for number, group in enumerate(groups, 1):
         first, last = group[0][0], group[-1][1]
         batch = visits.filter(F.col("loaded_at").between(F.lit(first), F.lit(last)))
-        target = spark.read.parquet(current_path) if current_path else None
+        whole = number == len(groups)
         version += 1
         path = f"{target_dir}/v{version:06d}"
+        target = spark.read.parquet(*folders) if whole and folders else None
         merge_batch(target, batch).write.mode("overwrite").parquet(path)
-        commit = spark.createDataFrame([(version, path, last, len(group))], COMMIT_SCHEMA)
+        commit = spark.createDataFrame([(version, path, last, len(group), whole)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{target_dir}/_commits")
-        if current_path in made_here:
-            _remove(spark, current_path)
+        if whole:
+            for folder in made_here:
+                _remove(spark, folder)
         made_here.append(path)
-        current_path = path
-    if current_path is None:
-        return spark.createDataFrame([], visits.select(*VISIT_COLUMNS).schema)
-    return spark.read.parquet(current_path).select(*VISIT_COLUMNS)
+        folders.append(path)
+    target = read_target(spark, target_dir)
+    return spark.createDataFrame([], visits.select(*VISIT_COLUMNS).schema) if target is None else target
