@@ -1,5 +1,6 @@
 """Vector searches, URL filter, source mix and graph components against plain versions."""
 
+import os
 import random
 from collections import Counter
 
@@ -149,3 +150,12 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3), (None, 4), (50, 49)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 100 for i in range(100, 141)}, **{i: 7 for i in range(7, 30)}, 49: 49, 50: 49}
+
+
+def test_stars_need_no_round(spark):
+    """Links that already lead to the smallest node of each component are written once."""
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    got = {r.node: r.component for r in components(spark.createDataFrame([(2, 1), (3, 1), (5, 4)], "a long, b long")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    assert len(set(os.listdir(folder)) - before) == 1

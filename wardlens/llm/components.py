@@ -12,21 +12,24 @@ def components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps in turn (Kiveris et al., 2014): nodes hang
     themselves onto the smallest node around, so the number of links never grows
     and long chains fold up in few rounds. Each round is kept in the checkpoint
-    folder. Null ends and links of a node to itself are ignored.
+    folder. Links that are stars already take no round. Null ends and links of a
+    node to itself are ignored.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links, before = links.filter("a > b").distinct().checkpoint(), None
-    while (now := _signature(links)) != before:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(down, "a").select("b", "least").union(down)
-        links, before = small.toDF("a", "b").filter("a > b").distinct().checkpoint(), now
+    links = links.filter("a > b").distinct().checkpoint()
+    while not _are_stars(links):
+        around = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")).toDF("b", "least")
+        large = links.join(least, "b").select("a", F.col("least").alias("b"))
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("least")), "a")
+        small = small.select(F.inline(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+        links = small.filter("a > b").distinct().checkpoint()
     roots = links.select("b", "b").distinct()
     return links.union(roots).toDF("node", "component")
 
 
-def _signature(links: DataFrame) -> tuple:
-    """Two sets of links with the same signature are the same."""
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("a") % 1_000_003)).first())
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other link."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))))
+    met = ends.groupBy("node").agg(F.max("up").alias("up"), F.count("*").alias("n"))
+    return not met.agg(F.bool_or(F.expr("up = 1 and n > 1"))).first()[0]

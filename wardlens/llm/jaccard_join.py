@@ -234,15 +234,14 @@ def _pivot_links(partners: DataFrame, families: DataFrame) -> tuple[DataFrame, D
     return links.select("a", "b").checkpoint(), entries.select("hash", "family", F.col("id").alias("pivot"))
 
 
-def _rest_links(partners: DataFrame, families: DataFrame, entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Links among documents that share a prefix shingle but lie in different parts so far.
+def _rest_links(partners: DataFrame, families: DataFrame, entries: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links among documents that share a prefix shingle but lie in different ``parts`` so far.
 
     Shingles whose documents are all linked by now are done, and so are pivots,
     which were compared with all. The others tie their documents into clusters.
     In each cluster, all documents outside its largest part are compared with
     all documents, in blocks.
     """
-    parts = components(links)
     labelled = families.join(parts, families["id"] == parts["node"], "left")
     labelled = labelled.select("family", "id", F.coalesce("component", "id").alias("part")).checkpoint()
     met = entries.join(labelled, "family").filter("id != pivot").select("hash", "id", "part")
@@ -273,7 +272,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     partners = measured.filter("shared is not null").select(F.col("row").alias("id"), "size", "shared", "room")
     families = _families(partners).checkpoint()
     links, entries = _pivot_links(partners, families)
-    found = components(links.union(_rest_links(partners, families, entries, links)))
+    parts = components(links)
+    found = components(parts.union(_rest_links(partners, families, entries, parts)).toDF("a", "b"))
     rows = measured.join(found, measured["same"] == found["node"], "left")
     return rows.select("row", "id", "size", F.coalesce("component", "same").alias("part"))
 
