@@ -86,3 +86,8 @@ def test_filters_reach_the_scan(spark):
 
 def test_finance_checks_read_the_facts_once(spark):
     assert len(_scans(_plan(spark, "integrity_check"), "financials")) == 1
+
+
+def test_labels_of_visits_are_trimmed_without_patterns(spark):
+    """A regular expression per visit would cost more than the rest of the job."""
+    assert "regexp_replace(outcome" not in _plan(spark, "hospital_performance_matrix")
