@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardlens.operators.current import VISIT_COLUMNS
@@ -90,6 +91,28 @@ def test_stop_and_resume_gives_the_same_table(spark, tmp_path):
     assert merge.last_commit(spark, target).version == 4
 
 
+def test_stop_before_the_whole_target_is_written(spark, tmp_path, monkeypatch):
+    """All but the last commit only append their rows, which are merged when they are read."""
+    log, target = _log(spark), str(tmp_path / "t")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "merge_batch", stop)
+        with pytest.raises(InterruptedError):
+            merge.visit_incremental_merge(spark, log.filter("loaded_at < '2024-01-03'"), target, commit_batches=1)
+        assert merge.last_commit(spark, target).version == 1
+        assert sorted(_latest(merge.read_target(spark, target))) == [1, 2, 3] and merge.read_target(spark, target).count() == 3
+        with pytest.raises(InterruptedError):
+            merge.visit_incremental_merge(spark, log, target, commit_batches=1)
+    assert merge.last_commit(spark, target).version == 3
+    early = log.filter("loaded_at < '2024-01-04'")
+    assert {k: v[1] for k, v in _latest(merge.read_target(spark, target)).items()} == _expected(early)
+    got = merge.visit_incremental_merge(spark, log, target, commit_batches=1)
+    assert {k: v[1] for k, v in _latest(got).items()} == _expected(log) and got.count() == 5
+
+
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     log = _log(spark)
     target = merge.visit_incremental_merge(spark, log, str(tmp_path / "t"), commit_batches=1)

@@ -15,10 +15,10 @@ log later on a day already begun are merged by the next run. A version folder
 written without its log row (a stop between the two writes) is simply written
 again.
 
-A commit merges ``commit_batches`` consecutive batches. The last one of a run
-writes the whole target; those before it write only the newest rows of their own
-batches, which readers merge with the last whole version. So a backfill of any
-number of days shuffles and writes every row twice at most, and a stop after any
+A commit takes ``commit_batches`` consecutive batches. The last one of a run
+writes the whole target; those before it append the rows of their batches as they
+are, which readers merge with the last whole version. So a backfill of any number
+of days shuffles every row once and writes it twice at most, and a stop after any
 commit loses nothing. Folders superseded within the same run are removed.
 """
 
@@ -85,7 +85,7 @@ def read_target(spark: SparkSession, target_dir: str) -> DataFrame | None:
     if not folders:
         return None
     rows = spark.read.parquet(*folders).select(*VISIT_COLUMNS)
-    return rows if len(folders) == 1 else latest_rows(rows, "visit_id", "loaded_at")
+    return rows if last_commit(spark, target_dir).whole is not False else latest_rows(rows, "visit_id", "loaded_at")
 
 
 def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -139,7 +139,8 @@ def visit_incremental_merge(
         version += 1
         path = f"{target_dir}/v{version:06d}"
         target = spark.read.parquet(*folders) if whole and folders else None
-        merge_batch(target, batch).write.mode("overwrite").parquet(path)
+        rows = merge_batch(target, batch) if whole else batch.select(*VISIT_COLUMNS)
+        rows.write.mode("overwrite").parquet(path)
         commit = spark.createDataFrame([(version, path, last, len(group), whole)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{target_dir}/_commits")
         if whole:
