executive_dashboard_refresh: sum the visits up once for all pages

Symptom: executive_dashboard_refresh read all current visits eight times, and sorted them by visit each time, to write eight small pages.
Evidence: with 2.05 million raw visits the job read 18.5 million rows, 16.0 million of them from its own table of current visits.
Fix: one GROUPING SETS pass sums the current visits per site (with chronic risk and outcome) and per month (with acuity); the pages are computed from these sums. The same functions still take plain visits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1081 -> 808 s, shuffle 1.95 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 3539 -> 2299 s, shuffle 11.46 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 25.46 -> 8.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1148 -> 748 s, shuffle 1.89 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlens import params
-from wardlens.functions import died, quarter_label, round_half_up, safe_div, trim_blank
-from wardlens.operators.current import current_visits
+from wardlens.functions import quarter_label, round_half_up, safe_div
 from wardlens.operators.ranking import rank_largest_first
 from wardlens.operators.totals import with_totals
+from wardlens.operators.visit_sums import visit_sums
 
 MONEY_COLUMNS = [
     "revenue",
@@ -584,10 +584,8 @@ def action_cards(financials: DataFrame, visits: DataFrame, multiple: int = param
     """
     exact = lambda c: F.round(c, 9).cast(T.DecimalType(20, 9))
     money = [exact(decimal_mean(F.sum(c), F.count(c))).alias(n) for n, c in (("margin", "profit_margin"), ("readmission", "readmission_rate"))]
-    outcomes = current_visits(visits).select("hospital_id", died(trim_blank("outcome")).cast("long").alias("death"))
-    deaths = [F.sum("death").alias("deaths"), F.count("death").alias("known")]
-    by_site = outcomes.groupBy("hospital_id").agg(*deaths)
-    mortality = lambda: exact(safe_div(F.sum("deaths"), F.sum("known"))).alias("mortality")
+    by_site = visit_sums(visits, "hospital_id")
+    mortality = lambda: exact(safe_div(F.sum("s_death"), F.sum("n_death"))).alias("mortality")
     sites = financials.groupBy("hospital_id").agg(*money).join(by_site.groupBy("hospital_id").agg(mortality()), "hospital_id", "full")
     network = with_totals(financials.agg(*money), by_site.agg(mortality()))
     compared = with_totals(sites, network.select(*[F.col(c).alias(f"network_{c}") for c in network.columns]))

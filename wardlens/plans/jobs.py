@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardlens import params
 from wardlens.operators.current import VISIT_COLUMNS, current_visits
+from wardlens.operators.visit_sums import shared_sums
 from wardlens.functions import tidy_label
 from wardlens.plans import clinical, cohorts, dimensions, finance, flow, network, pressure, quality, star
 from wardlens.plans import forecast as fc
@@ -230,20 +231,25 @@ def staff_reallocation(spark: SparkSession, visits: DataFrame, staffing: DataFra
 def executive_dashboard_refresh(
     spark: SparkSession, hospital: DataFrame, financials: DataFrame, staffing: DataFrame, visits: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Write the data of the three management pages, replacing the earlier ones, and return the action cards per site."""
+    """Write the data of the three management pages, replacing the earlier ones, and return the action cards per site.
+
+    The pages share sums of the visits, which are written first, so the visits are summed up once.
+    """
     current = _clustered_by_visit(spark, current_visits(visits.drop("triage_note")), out_dir, "current_visits")
+    _write(shared_sums(current), f"{out_dir}/visit_sums")
+    sums = spark.read.parquet(f"{out_dir}/visit_sums")
     pages = {
-        "page_1/kpis": network.system_kpis(current, financials),
-        "page_1/performance_matrix": dimensions.hospital_performance_matrix(hospital, financials, current, staffing),
+        "page_1/kpis": network.system_kpis(sums, financials),
+        "page_1/performance_matrix": dimensions.hospital_performance_matrix(hospital, financials, sums, staffing),
         "page_1/archetypes": finance.archetype_matrix(financials, hospital),
-        "page_1/critical_alerts": network.critical_alerts(current),
+        "page_1/critical_alerts": network.critical_alerts(sums),
         "page_2/burnout_overtime": dimensions.burnout_overtime(staffing),
-        "page_2/visits_by_severity": network.seasonal_profile(current),
-        "page_2/chronic_icu_demand": network.chronic_icu_demand(current),
-        "page_2/outcomes": network.outcome_distribution(current),
+        "page_2/visits_by_severity": network.seasonal_profile(sums),
+        "page_2/chronic_icu_demand": network.chronic_icu_demand(sums),
+        "page_2/outcomes": network.outcome_distribution(sums),
         "page_3/quality_finance": finance.quality_finance_quadrant(financials),
-        "page_3/satisfaction_trend": network.satisfaction_trend(current),
-        "page_3/action_cards": finance.action_cards(financials, current),
+        "page_3/satisfaction_trend": network.satisfaction_trend(sums),
+        "page_3/action_cards": finance.action_cards(financials, sums),
     }
     _write_all(pages, out_dir)
     return spark.read.parquet(f"{out_dir}/page_3/action_cards")

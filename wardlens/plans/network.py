@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import params
-from wardlens.functions import died, label_or_unknown, month_index, non_negative, risk_score, safe_div, trim_blank
+from wardlens.functions import died, month_index, non_negative, risk_score, safe_div, trim_blank
 from wardlens.operators.current import clean_current_visits, current_visits
 from wardlens.operators.ranking import rank_largest_first
 from wardlens.operators.totals import with_totals
+from wardlens.operators.visit_sums import mean, visit_sums
 from wardlens.plans.flow import breach_pct
 
 def _mortality(outcome: Column | str = "outcome") -> Column:
@@ -31,10 +32,10 @@ def system_kpis(visits: DataFrame, financials: DataFrame) -> DataFrame:
         F.avg(F.col("profit_margin").cast("double")).alias("avg_profit_margin"),
         F.sum("revenue").cast("double").alias("total_revenue"),
     )
-    v = clean_current_visits(visits).agg(
-        F.avg("wait_time_minutes").alias("avg_wait_minutes"),
-        F.avg("satisfaction").alias("avg_satisfaction"),
-        _mortality().alias("mortality_rate"),
+    v = visit_sums(visits).select(
+        mean("wait").alias("avg_wait_minutes"),
+        mean("satisfaction").alias("avg_satisfaction"),
+        mean("death").alias("mortality_rate"),
     )
     return with_totals(v, fin).select(
         "avg_wait_minutes",
@@ -62,10 +63,7 @@ def visit_share(visits: DataFrame) -> DataFrame:
 
 def seasonal_profile(visits: DataFrame) -> DataFrame:
     """Monthly visits by acuity with each acuity's peak and trough month."""
-    cur = clean_current_visits(visits).filter(F.col("severity").isNotNull())
-    m = cur.groupBy(
-        F.year("arrival_ts").alias("year"), F.month("arrival_ts").alias("month"), "severity"
-    ).agg(F.count(F.lit(1)).alias("visits"))
+    m = visit_sums(visits, "year", "month", "severity").filter(F.col("severity").isNotNull())
     w = Window.partitionBy("severity")
     hi, lo = F.max("visits").over(w), F.min("visits").over(w)
     return m.select(
@@ -123,11 +121,8 @@ def deviation_from_network(visits: DataFrame, threshold_pct: float = params.DEVI
 
 def satisfaction_trend(visits: DataFrame) -> DataFrame:
     """Monthly satisfaction and complaint rate; a month at or below every earlier month is a record low."""
-    cur = current_visits(visits)
-    m = cur.groupBy(F.year("arrival_ts").alias("year"), F.month("arrival_ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.avg("satisfaction").alias("avg_satisfaction"),
-        F.avg(F.col("complaint_flag").cast("double")).alias("complaint_rate"),
+    m = visit_sums(visits, "year", "month").select(
+        "year", "month", "visits", mean("satisfaction").alias("avg_satisfaction"), mean("complaint").alias("complaint_rate")
     )
     earlier = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
     prior_min = F.min("avg_satisfaction").over(earlier)
@@ -137,29 +132,24 @@ def satisfaction_trend(visits: DataFrame) -> DataFrame:
 
 def chronic_icu_demand(visits: DataFrame) -> DataFrame:
     """ICU admission rate per site and chronic-risk band."""
-    cur = current_visits(visits)
-    g = cur.groupBy("hospital_id", label_or_unknown("chronic_risk").alias("chronic_risk")).agg(
-        F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("icu_flag") == 1, 1)).alias("icu_visits")
-    )
+    g = visit_sums(visits, "hospital_id", "chronic_risk").select("hospital_id", "chronic_risk", "visits", "icu_visits")
     return g.withColumn("icu_rate", F.col("icu_visits") / F.col("visits"))
 
 
 def outcome_distribution(visits: DataFrame) -> DataFrame:
     """Visits by outcome per site and each outcome's share of the site's visits."""
-    cur = current_visits(visits)
-    g = cur.groupBy("hospital_id", label_or_unknown("outcome").alias("outcome")).agg(
-        F.count(F.lit(1)).alias("visits")
-    )
+    g = visit_sums(visits, "hospital_id", "outcome").select("hospital_id", "outcome", "visits")
     return g.withColumn("share", F.col("visits") / F.sum("visits").over(Window.partitionBy("hospital_id")))
 
 
 def site_kpis(visits: DataFrame) -> DataFrame:
     """Per site: mean wait, delay, satisfaction and mortality rate of current visits."""
-    return clean_current_visits(visits).groupBy("hospital_id").agg(
-        F.avg("wait_time_minutes").alias("avg_wait_minutes"),
-        F.avg("treatment_delay_minutes").alias("avg_delay_minutes"),
-        F.avg("satisfaction").alias("avg_satisfaction"),
-        _mortality().alias("mortality_rate"),
+    return visit_sums(visits, "hospital_id").select(
+        "hospital_id",
+        mean("wait").alias("avg_wait_minutes"),
+        mean("delay").alias("avg_delay_minutes"),
+        mean("satisfaction").alias("avg_satisfaction"),
+        mean("death").alias("mortality_rate"),
     )
 
 
