@@ -13,10 +13,14 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Blanks for all ASCII characters but letters.
+_ASCII_BLANKS = {c: " " for c in range(128) if not chr(c).isalpha()}
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,7 +48,11 @@ class Settings:
 
 def text_words(text: str | None) -> Counter:
     """Lower-cased runs of letters and how often each occurs."""
-    return Counter(_WORD.findall(text.lower())) if text else Counter()
+    if not text:
+        return Counter()
+    text = text.lower()
+    # Splitting at blanks is several times faster than the pattern, but Python replaces characters quickly in ASCII only.
+    return Counter(text.translate(_ASCII_BLANKS).split() if text.isascii() else _WORD.findall(text))
 
 
 def gram_rows(words: Sequence[str], grams: Sequence[int], rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,15 +185,18 @@ class SubwordModel:
         """One row per text with the score of each class."""
         if len(self._number) > self.KEPT_WORDS:
             self._number, self._score = {}, self._score[:0]
-        number = self._number
-        new = list({w for t in texts for w in t if w not in number})
-        if new:
-            self._learn(new)
-        out = np.zeros((len(texts), self.settings.classes))
+        # Texts share most of their words, so each distinct word is looked up once for all of them.
+        place, distinct = pd.factorize(np.fromiter(chain.from_iterable(texts), object))
+        new = [w for w in distinct if w not in self._number]
+        for at in range(0, len(new), 10_000):  # in parts, as the n-grams take far more memory than the words
+            self._learn(new[at : at + 10_000])
+        number = np.fromiter(map(self._number.__getitem__, distinct), np.int64, len(distinct))
+        out, end = np.zeros((len(texts), self.settings.classes)), 0
         for i, t in enumerate(texts):
             if not t:
                 continue
-            score = self._score[np.fromiter(map(number.__getitem__, t), np.int64, len(t))]
+            score = self._score[number[place[end : end + len(t)]]]
+            end += len(t)
             weight = np.ones(len(t)) if self.settings.telling else np.sqrt(np.fromiter(t.values(), float, len(t)))
             if 0 < self.settings.telling < len(t):
                 part = np.argpartition(score[:, 1] - score[:, 0], -self.settings.telling)[-self.settings.telling :]
