@@ -67,3 +67,4 @@ def test_dashboard_pages_do_not_read_the_visits_again(spark, table, tmp_path, mo
     cards = jobs.executive_dashboard_refresh(spark, *inputs, table("visits", odd_visits()), str(tmp_path))
     assert len(plans) == 11 and not [name for name, plan in plans.items() if "current_visits" in plan]
     assert cards.count() == 0
+    assert not {"triage_note", "patient_id", "satisfied"} & set(spark.read.parquet(f"{tmp_path}/current_visits").columns)

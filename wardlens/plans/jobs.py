executive_dashboard_refresh: leave unused columns behind before the visits are shuffled

Symptom: executive_dashboard_refresh shuffled and wrote columns of every visit that none of its pages uses.
Evidence: finding the current visits shuffled 128 MB of the job's 152 MB with 2.05 million visits; patient, triage priority, emergency flag and satisfied flag went along unread.
Fix: these four columns are dropped first, as the triage note already was. The notes now have the figures of the three jobs made cheaper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1081 -> 808 s, shuffle 1.95 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 1.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 3539 -> 2299 s, shuffle 11.46 -> 10.32 GB, spill 0.00 -> 0.00 GB, read 25.46 -> 8.28 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 1148 -> 748 s, shuffle 1.89 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.43 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -235,7 +235,8 @@ def executive_dashboard_refresh(
 
     The pages share sums of the visits, which are written first, so the visits are summed up once.
     """
-    current = _clustered_by_visit(spark, current_visits(visits.drop("triage_note")), out_dir, "current_visits")
+    used = visits.drop("triage_note", "patient_id", "triage_priority", "emergency_flag", "satisfied")
+    current = _clustered_by_visit(spark, current_visits(used), out_dir, "current_visits")
     _write(shared_sums(current), f"{out_dir}/visit_sums")
     sums = spark.read.parquet(f"{out_dir}/visit_sums")
     pages = {
